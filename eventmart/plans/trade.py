@@ -208,3 +208,13 @@ def trade_reconcile(spark, root):
                       zero("province_amount").alias("province_amount"),
                       (F.col("line_amount") - zero("sku_amount")).cast(MONEY_SUM).alias("sku_gap"),
                       (F.col("line_amount") - zero("province_amount")).cast(MONEY_SUM).alias("province_gap"))
+
+
+def late_change_rows(spark, root, delay_s: int = 5):
+    from eventmart.operators.lateness import late_changes
+    return late_changes(business_changes(spark, root), delay_s)
+
+
+def land_raw_topics(spark, root):
+    from eventmart.sources.topics import landed_topics
+    return landed_topics(spark, root)

@@ -99,3 +99,8 @@ def dws_keyword(spark, root):
 
 def keyword_daily(spark, root):
     return summaries.keyword_summary(logs.search_queries(_pages(spark, root)), _words(spark, root), DAY)
+
+
+def late_log_rows(spark, root, delay_ms: int = 3000):
+    from eventmart.operators.lateness import late_logs
+    return late_logs(logs.kept_logs(_records(spark, root)), delay_ms)
