@@ -97,3 +97,51 @@ def segment_keywords(searches: DataFrame, words: DataFrame) -> DataFrame:
     kw = text_keywords(searches, words)
     return (keyed_lookup(searches, kw, "item", "seq")
             .select("seq", F.explode_outer("keywords").alias("keyword")))
+
+
+def segment_text(text: str | None, words: frozenset, max_len: int) -> list[str] | None:
+    """Per-text form of the same rules, for streams: distinct tokens in order."""
+    if text is None:
+        return None
+    import regex
+    norm = unicodedata.normalize("NFKC", text).lower()
+    out, seen = [], set()
+    for run in regex.findall(r"[\p{Latin}0-9]+|\p{Han}+", norm):
+        if regex.fullmatch(r"\p{Han}+", run):
+            i = 0
+            while i < len(run):
+                step = 1
+                for n in range(min(max_len, len(run) - i), 1, -1):
+                    if run[i:i + n] in words:
+                        step = n
+                        break
+                tok = run[i:i + step]
+                i += step
+                if tok not in seen:
+                    seen.add(tok)
+                    out.append(tok)
+        elif run not in seen:
+            seen.add(run)
+            out.append(run)
+    return out
+
+
+def keyword_segmenter(words: DataFrame, max_words: int = BROADCAST_WORDS_LIMIT):
+    """A pandas UDF cutting texts into distinct keywords, for streaming jobs.
+
+    The dictionary is a fixed reference table; it is shipped to the workers as a
+    broadcast set after a size check.
+    """
+    n = words.count()
+    if n > max_words:
+        raise ValueError(f"segmentation dictionary has {n} words, more than {max_words} to broadcast")
+    vocab = frozenset(r["word"] for r in words.select("word").collect())
+    max_len = max((len(w) for w in vocab), default=1)
+    bc = words.sparkSession.sparkContext.broadcast(vocab)
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def segment(s: pd.Series) -> pd.Series:
+        vocab_ = bc.value
+        return s.map(lambda t: segment_text(t, vocab_, max_len))
+
+    return segment

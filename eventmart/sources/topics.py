@@ -73,22 +73,23 @@ def land_topics(spark: SparkSession, root: str, target: str, topics=TOPICS) -> d
     return out
 
 
-def replay_topic(spark: SparkSession, source: DataFrame, target: str, batches: int) -> str:
-    """Write a topic table as ``batches`` files in arrival (seq) order.
+def stage_replay(spark: SparkSession, source: DataFrame, staged: str, batches: int) -> list[str]:
+    """Cut a topic table into ``batches`` files of contiguous seq ranges.
 
-    A file stream over ``target`` with ``maxFilesPerTrigger=1`` then replays the
-    topic in seq order, one contiguous seq range per micro-batch. Files are
-    written one after another so their modification times follow seq order.
+    Returns the file paths in seq order (one per range, so the list is bounded
+    by ``batches``). ``publish_replay`` then exposes them to a file stream.
     """
-    ranged = source.select("seq", "arrival_ts", "value").repartitionByRange(batches, "seq")
-    ranged = ranged.sortWithinPartitions("seq")
-    staged = f"{target.rstrip('/')}-staged"
+    ranged = source.select("seq", "arrival_ts", "value").repartitionByRange(batches, "seq").sortWithinPartitions("seq")
     ranged.write.mode("errorifexists").parquet(staged)
     parts = (spark.read.schema(TOPIC_SCHEMA).parquet(staged)
              .select(F.input_file_name().alias("f"), "seq")
              .groupBy("f").agg(F.min("seq").alias("lo")).orderBy("lo"))
-    files = [r["f"] for r in parts.collect()]  # one path per file, bounded by `batches`
-    for i, f in enumerate(files):
-        (spark.read.schema(TOPIC_SCHEMA).parquet(f).coalesce(1)
+    return [r["f"] for r in parts.collect()]
+
+
+def publish_replay(spark: SparkSession, files: list[str], target: str, start: int, stop: int) -> None:
+    """Copy staged files ``start..stop-1`` into the stream folder one after another,
+    so their modification times follow seq order (file streams list by time)."""
+    for i in range(start, min(stop, len(files))):
+        (spark.read.schema(TOPIC_SCHEMA).parquet(files[i]).coalesce(1)
          .write.mode("errorifexists").parquet(f"{target.rstrip('/')}/part={i:06d}"))
-    return target
