@@ -90,7 +90,11 @@ def sync_dims(clean_changes: DataFrame, rule_feed: DataFrame) -> DataFrame:
 
     Only tables whose rule is in force at the end are returned.
     """
-    routed = route_to_dims(clean_changes, rule_feed)
+    return merge_routed(route_to_dims(clean_changes, rule_feed), rule_feed)
+
+
+def merge_routed(routed: DataFrame, rule_feed: DataFrame) -> DataFrame:
+    """Merge routed dimension changes into current tables (see ``sync_dims``)."""
     cut = broadcast_if_small(resets(rule_feed), RULE_BROADCAST_ROWS)
     routed = routed.join(cut, "sink_table", "left")
     merged = upsert_rows(routed, ["sink_table", "row_key"],

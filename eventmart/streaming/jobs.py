@@ -192,3 +192,165 @@ def run_upserts(result: DataFrame, changelog: str, checkpoint: str):
     if q.exception():
         raise q.exception()
     return q
+
+
+def _changes_on_event_time(records: DataFrame, delay: str) -> DataFrame:
+    """Clean business changes with one watermark on ``ts``; copies dropped on it."""
+    env = C.decode_envelopes(records.withColumn("topic", F.lit("db_changes")))
+    env = env.filter(F.col("reason").isNull() & F.col("ts").isNotNull()).withWatermark("ts", delay)
+    return C.keep_clean(env.dropDuplicatesWithinWatermark(["seq"]))
+
+
+def order_line_matches_stream(records: DataFrame, bound_s: int = 5, delay: str = "5 seconds") -> DataFrame:
+    """Wide order-line rows from four change streams joined within +-``bound_s`` s.
+
+    Lines join headers (inner) and activity and coupon rows (left outer); all
+    joins are time-bounded, so the watermark clears their state. Each output
+    row carries the (ts, seq) of every side, used to keep the latest match.
+    """
+    ch = _changes_on_event_time(records, delay).filter(F.col("type") == "insert")
+    lines = facts.order_line_inserts(ch)
+    hdr = ch.filter(F.col("tbl") == "order_info").select(
+        F.col("seq").alias("h_seq"), F.col("ts").alias("h_ts"), facts.D("id").try_cast("bigint").alias("h_id"),
+        facts.D("user_id").try_cast("bigint").alias("user_id"),
+        facts.D("province_id").try_cast("bigint").alias("province_id"))
+    act = ch.filter(F.col("tbl") == "order_detail_activity").select(
+        F.col("seq").alias("a_seq"), F.col("ts").alias("a_ts"),
+        facts.D("order_detail_id").try_cast("bigint").alias("a_line"),
+        facts.D("activity_id").try_cast("bigint").alias("activity_id"),
+        facts.D("activity_rule_id").try_cast("bigint").alias("activity_rule_id"))
+    cpn = ch.filter(F.col("tbl") == "order_detail_coupon").select(
+        F.col("seq").alias("c_seq"), F.col("ts").alias("c_ts"),
+        facts.D("order_detail_id").try_cast("bigint").alias("c_line"),
+        facts.D("coupon_id").try_cast("bigint").alias("coupon_id"))
+    b = f"INTERVAL {bound_s} SECONDS"
+    # Only the line's ts stays an event-time column after each join; the other
+    # sides' times are kept as plain numbers for ordering matches.
+    j = lines.join(hdr, F.expr(f"order_id = h_id AND h_ts BETWEEN ts - {b} AND ts + {b}"), "inner")
+    j = j.withColumn("h_us", F.unix_micros("h_ts")).drop("h_ts")
+    j = j.join(act, F.expr(f"id = a_line AND a_ts BETWEEN ts - {b} AND ts + {b}"), "left")
+    j = j.withColumn("a_us", F.unix_micros("a_ts")).drop("a_ts")
+    j = j.join(cpn, F.expr(f"id = c_line AND c_ts BETWEEN ts - {b} AND ts + {b}"), "left")
+    j = j.withColumn("c_us", F.unix_micros("c_ts")).drop("c_ts")
+    return j.withColumn("_order", F.struct(F.unix_micros("ts").alias("l_us"), "seq", "h_us", "h_seq",
+                                           "a_us", "a_seq", "c_us", "c_seq"))
+
+
+DETAIL_COLUMNS = ["id", "order_id", "user_id", "province_id", "sku_id", "sku_name", "order_price", "sku_num",
+                  "create_time", "split_total_amount", "split_activity_amount", "split_coupon_amount",
+                  "activity_id", "activity_rule_id", "coupon_id", "ts"]
+
+
+def order_detail_upserts(records: DataFrame, bound_s: int = 5, delay: str = "5 seconds") -> DataFrame:
+    """Upsert rows keyed by line id: the detail columns plus the ``_order`` key."""
+    return order_line_matches_stream(records, bound_s, delay).select(*DETAIL_COLUMNS, "seq", "_order")
+
+
+def latest_upserts(changelog: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The table view of a change log: per key the row with the largest ``_order``."""
+    g = changelog.groupBy(key).agg(F.max_by(F.struct(*[c for c in columns if c != key]), F.col("_order")).alias("_r"))
+    return g.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns if c != key])
+
+
+PAID_COLUMNS = ["id", "order_id", "user_id", "payment_type_code", "payment_type_name", "callback_time", "sku_id",
+                "province_id", "activity_id", "activity_rule_id", "coupon_id", "sku_name", "order_price", "sku_num",
+                "split_total_amount", "split_activity_amount", "split_coupon_amount", "ts"]
+
+
+def paid_line_upserts(records: DataFrame, dic_versions: DataFrame, lower_s: int = -5, upper_s: int = 900,
+                      bound_s: int = 5, delay: str = "5 seconds") -> DataFrame:
+    """Successful payments joined to the wide-line stream within the payment window;
+    the type name comes from the code history (a static table) as of the payment."""
+    from eventmart.operators.dims import lookup_code_as_of
+
+    m = order_line_matches_stream(records, bound_s, delay)
+    lines = m.select(F.col("id").alias("line_id"), F.col("order_id").alias("l_order_id"),
+                     F.col("ts").alias("l_ts"), F.col("_order").alias("l_order"),
+                     *[c for c in DETAIL_COLUMNS if c not in ("id", "order_id", "user_id", "ts", "create_time")])
+    ch = _changes_on_event_time(records, delay)
+    pays = facts.payment_successes(ch).select(
+        F.col("seq").alias("p_seq"), F.col("ts"), F.col("order_id").alias("p_order_id"),
+        "user_id", "payment_type", "callback_time")
+    cond = F.expr(f"p_order_id = l_order_id AND ts BETWEEN l_ts + INTERVAL {lower_s} SECONDS "
+                  f"AND l_ts + INTERVAL {upper_s} SECONDS")
+    j = pays.join(lines, cond, "inner").drop("l_ts")
+    j = lookup_code_as_of(j, "payment_type", "ts", dic_versions, "payment_type_name", "left")
+    j = j.withColumn("_order", F.struct(F.unix_micros("ts").alias("p_us"), "p_seq", "l_order"))
+    return j.select(F.col("line_id").alias("id"), F.col("p_order_id").alias("order_id"), "user_id",
+                    F.col("payment_type").alias("payment_type_code"), "payment_type_name", "callback_time",
+                    *[c for c in PAID_COLUMNS[6:] if c != "ts"], "ts", "_order")
+
+
+def amount_delta_stream(records: DataFrame, bound_s: int = 5, delay: str = "5 seconds") -> DataFrame:
+    """Per line id, each new version's amounts minus the previous version's."""
+    m = order_line_matches_stream(records, bound_s, delay)
+    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    v = m.select("id", "seq", "ts", "sku_id", "province_id", "order_id",
+                 (z("order_price") * z("sku_num")).cast(MONEY_SUM).alias("original_amount"),
+                 z("split_activity_amount").cast(MONEY_SUM).alias("activity_reduce_amount"),
+                 z("split_coupon_amount").cast(MONEY_SUM).alias("coupon_reduce_amount"),
+                 z("split_total_amount").cast(MONEY_SUM).alias("order_amount"))
+    schema = ("id bigint, seq bigint, ts timestamp, sku_id bigint, province_id bigint, order_id bigint, "
+              + ", ".join(f"{x} decimal(26,2)" for x in S.MEASURES))
+    return _stateful(v, ["id"], S.amount_deltas, schema, S.DELTA_STATE).withWatermark("ts", delay)
+
+
+def sku_amounts_stream(records: DataFrame) -> DataFrame:
+    d = amount_delta_stream(records).filter(F.col("sku_id").isNotNull())
+    agg = d.groupBy(F.window("ts", WINDOW), "sku_id").agg(
+        *[F.sum(m).cast(MONEY_SUM).alias(m) for m in S.MEASURES])
+    return _window_labels(agg)
+
+
+def province_amounts_stream(records: DataFrame) -> DataFrame:
+    d = amount_delta_stream(records).filter(F.col("province_id").isNotNull())
+    agg = d.groupBy(F.window("ts", WINDOW), "province_id").agg(
+        F.size(F.collect_set("order_id")).cast("long").alias("order_count"),
+        F.sum("order_amount").cast(MONEY_SUM).alias("order_amount"))
+    return _window_labels(agg)
+
+
+def run_enriched(result: DataFrame, enrich, sink: str, checkpoint: str, partition_by: str = "cur_date"):
+    """Append final window rows enriched by ``enrich(batch)`` (a join with the
+    dimension tables current when the batch runs). A re-run batch rewrites its
+    own folder, so output stays exactly-once."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (enrich(batch).write.mode("overwrite").partitionBy(partition_by)
+         .parquet(f"{sink.rstrip('/')}/batch_id={batch_id:012d}"))
+
+    q = (result.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+         .outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception():
+        raise q.exception()
+    return q
+
+
+def land_stream(records: DataFrame) -> DataFrame:
+    """A topic's deliveries once each, with the UTC+8 arrival date for partitioning."""
+    return distinct_deliveries(records).select(
+        "seq", "arrival_ts", business_date(F.col("arrival_ts")).alias("arrival_date"), "value")
+
+
+def run_dim_sync(dim_records: DataFrame, db_records: DataFrame, load_rules, changelog: str, checkpoint: str):
+    """Route every micro-batch of reference and business changes to dimension
+    tables by the rules as of the change time, re-reading the rule feed per
+    batch so new rules apply without a restart; routed rows go to a change log
+    (one folder per batch id, rewritten if the batch is replayed)."""
+    from eventmart.operators.dims import route_to_dims
+
+    stream = (distinct_deliveries(dim_records).withColumn("topic", F.lit("dim_changes"))
+              .unionByName(distinct_deliveries(db_records).withColumn("topic", F.lit("db_changes"))))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        env = C.decode_envelopes(batch)
+        clean = C.keep_clean(env.filter(F.col("reason").isNull()))
+        routed = route_to_dims(clean, load_rules())
+        routed.write.mode("overwrite").parquet(f"{changelog.rstrip('/')}/batch_id={batch_id:012d}")
+
+    q = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception():
+        raise q.exception()
+    return q
