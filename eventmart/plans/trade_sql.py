@@ -4,6 +4,12 @@ Written independently of the Spark code with plain joins and window functions,
 over the topic tables registered as views under their names.
 """
 
+def _as_instants(sql: str, columns: list[str]) -> str:
+    """Return the query with the named UTC wall-clock columns as time-zone-aware instants."""
+    repl = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({repl}) FROM (\n{sql}\n)"
+
+
 
 
 def _with(*ctes: str) -> str:
@@ -323,3 +329,22 @@ FROM (
   FROM rules)
 WHERE rn = 1 AND op <> 'd'
 """
+
+
+# Instants for every timestamp the queries compute (inputs' arrival_ts already is one).
+CLEAN_DB_CHANGES_SQL = _as_instants(CLEAN_DB_CHANGES_SQL, ['ts'])
+DWD_CART_ADD_SQL = _as_instants(DWD_CART_ADD_SQL, ['ts'])
+CART_USER_DAILY_FIRST_SQL = _as_instants(CART_USER_DAILY_FIRST_SQL, ['ts'])
+DWS_CART_UU_SQL = _as_instants(DWS_CART_UU_SQL, ['stt', 'edt'])
+PAYMENT_SUCCESS_CHANGES_SQL = _as_instants(PAYMENT_SUCCESS_CHANGES_SQL, ['ts'])
+ORDER_LINE_INSERTS_SQL = _as_instants(ORDER_LINE_INSERTS_SQL, ['ts'])
+DWD_ORDER_DETAIL_SQL = _as_instants(DWD_ORDER_DETAIL_SQL, ['ts'])
+ORDER_DETAIL_DELTAS_SQL = _as_instants(ORDER_DETAIL_DELTAS_SQL, ['ts'])
+ORDER_INFO_CURRENT_SQL = _as_instants(ORDER_INFO_CURRENT_SQL, ['ts'])
+CART_CURRENT_SQL = _as_instants(CART_CURRENT_SQL, ['ts'])
+LATE_CHANGE_ROWS_SQL = _as_instants(LATE_CHANGE_ROWS_SQL, ['ts', 'watermark'])
+DWD_COMMENT_SQL = _as_instants(DWD_COMMENT_SQL, ['ts'])
+DWD_PAY_SUCCESS_SQL = _as_instants(DWD_PAY_SUCCESS_SQL, ['ts'])
+DWD_PAY_SUCCESS_LITERAL_SQL = _as_instants(DWD_PAY_SUCCESS_LITERAL_SQL, ['ts'])
+RULE_SNAPSHOT_SQL = _as_instants(RULE_SNAPSHOT_SQL, ['ts'])
+CURRENT_RULES_SQL = _as_instants(CURRENT_RULES_SQL, ['ts'])

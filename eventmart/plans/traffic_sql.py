@@ -5,6 +5,12 @@ code with plain window functions, over the topic tables registered as views
 under their names. Tests compare the Spark jobs with them.
 """
 
+def _as_instants(sql: str, columns: list[str]) -> str:
+    """Return the query with the named UTC wall-clock columns as time-zone-aware instants."""
+    repl = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({repl}) FROM (\n{sql}\n)"
+
+
 # Distinct records, JSON objects only, typed fields; `kept` applies the usability rule.
 _LOGS = """
 WITH rec AS (
@@ -198,3 +204,20 @@ FROM wm
 WHERE watermark IS NOT NULL
   AND make_timestamp((epoch_ms(ts) // 10000) * 10000 * 1000) + INTERVAL 10 SECOND <= watermark
 """
+
+
+# Instants for every timestamp the queries compute (inputs' arrival_ts already is one).
+PARSE_LOG_TOPIC_SQL = _as_instants(PARSE_LOG_TOPIC_SQL, ['ts'])
+CLEAN_LOGS_SQL = _as_instants(CLEAN_LOGS_SQL, ['ts'])
+REPAIR_IS_NEW_SQL = _as_instants(REPAIR_IS_NEW_SQL, ['ts'])
+LOG_PAGES_SQL = _as_instants(LOG_PAGES_SQL, ['ts'])
+LOG_STARTS_SQL = _as_instants(LOG_STARTS_SQL, ['ts'])
+LOG_ERRORS_SQL = _as_instants(LOG_ERRORS_SQL, ['ts'])
+SEARCH_QUERIES_SQL = _as_instants(SEARCH_QUERIES_SQL, ['ts'])
+DEVICE_DAILY_FIRST_SQL = _as_instants(DEVICE_DAILY_FIRST_SQL, ['ts'])
+DWS_TRAFFIC_SQL = _as_instants(DWS_TRAFFIC_SQL, ['stt', 'edt'])
+TRAFFIC_DAILY_SQL = _as_instants(TRAFFIC_DAILY_SQL, ['stt', 'edt'])
+DWS_HOME_DETAIL_SQL = _as_instants(DWS_HOME_DETAIL_SQL, ['stt', 'edt'])
+LOGIN_FLAGS_SQL = _as_instants(LOGIN_FLAGS_SQL, ['ts'])
+DWS_LOGIN_SQL = _as_instants(DWS_LOGIN_SQL, ['stt', 'edt'])
+LATE_LOG_ROWS_SQL = _as_instants(LATE_LOG_ROWS_SQL, ['ts', 'watermark'])
