@@ -289,11 +289,11 @@ DWD_PAY_SUCCESS_SQL = _PAID.replace("{lo}", "-5").replace("{hi}", "900")
 DWD_PAY_SUCCESS_LITERAL_SQL = _PAID.replace("{lo}", "-900").replace("{hi}", "5")
 
 _RULES = """
-WITH rec AS (
+WITH rule_rec AS (
   SELECT seq, any_value(value) AS value FROM rule_changes GROUP BY seq
 ),
-obj AS (
-  SELECT seq, value::JSON AS j FROM rec
+rule_obj AS (
+  SELECT seq, value::JSON AS j FROM rule_rec
   WHERE CASE WHEN value IS NULL THEN false WHEN NOT json_valid(value) THEN false
              ELSE json_type(value::JSON) = 'OBJECT' END
 ),
@@ -302,7 +302,7 @@ feed AS (
                                           WHEN 'table_process_dwd' THEN 'fact' END AS kind,
          j->>'op' AS op, make_timestamp(TRY_CAST(j->>'ts_ms' AS BIGINT) * 1000) AS ts,
          CASE WHEN j->>'op' = 'd' THEN j->'before' ELSE j->'after' END AS img
-  FROM obj
+  FROM rule_obj
 ),
 rules AS (
   SELECT seq, kind, op, ts, img->>'source_table' AS source_table,
@@ -331,6 +331,223 @@ WHERE rn = 1 AND op <> 'd'
 """
 
 
+# The rule feed as a CTE list (no WITH), for composition with the change CTEs.
+_RL = _RULES.strip()[len("WITH"):]
+
+_DIMS = """
+dim_rules AS (
+  SELECT *, lead(ts) OVER (PARTITION BY source_table ORDER BY ts, seq) AS valid_to,
+         list_transform(string_split(sink_columns, ','), lambda x: trim(x)) AS cols
+  FROM rules WHERE kind = 'dim'
+),
+routed AS (
+  SELECT r.sink_table, c.seq, c.topic, c.type, c.ts, c.data->>r.sink_row_key AS row_key, c.data, r.cols
+  FROM clean c JOIN dim_rules r
+    ON c.tbl = r.source_table AND r.op <> 'd' AND r.ts <= c.ts AND (r.valid_to IS NULL OR c.ts < r.valid_to)
+  WHERE c.data->>r.sink_row_key IS NOT NULL
+),
+life AS (
+  SELECT sink_table, ts, seq, op,
+         lag(sink_table) OVER (PARTITION BY source_table ORDER BY ts, seq) AS prev_sink
+  FROM rules WHERE kind = 'dim'
+),
+resets AS (
+  SELECT sink_table, max(ts) AS reset_ts FROM (
+    SELECT sink_table, ts FROM life WHERE op = 'd' OR (op = 'u' AND (prev_sink IS NULL OR prev_sink = sink_table))
+    UNION ALL
+    SELECT prev_sink, ts FROM life WHERE op = 'u' AND prev_sink IS NOT NULL AND prev_sink <> sink_table)
+  GROUP BY sink_table
+),
+after_reset AS (
+  SELECT r.* FROM routed r LEFT JOIN resets x USING (sink_table)
+  WHERE x.reset_ts IS NULL OR r.ts >= x.reset_ts
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY sink_table, row_key ORDER BY ts, seq) AS rn FROM after_reset
+),
+cut AS (
+  SELECT sink_table, row_key, max(CASE WHEN type = 'delete' THEN rn END) AS del_rn, arg_max(type, rn) AS last_type
+  FROM numbered GROUP BY sink_table, row_key
+),
+live_rows AS (
+  SELECT n.* FROM numbered n JOIN cut c USING (sink_table, row_key)
+  WHERE (c.last_type IS NULL OR c.last_type <> 'delete') AND (c.del_rn IS NULL OR n.rn > c.del_rn)
+),
+cells AS (
+  SELECT l.sink_table, l.row_key, e.key AS col, arg_max(json_extract_string(e.value, '$'), l.rn) AS val
+  FROM live_rows l, json_each(l.data) AS e
+  WHERE json_type(e.value) <> 'NULL' AND list_contains(l.cols, e.key)
+  GROUP BY ALL
+),
+current_dim AS (
+  SELECT sink_table FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_table ORDER BY ts DESC, seq DESC) AS rn
+    FROM rules WHERE kind = 'dim')
+  WHERE rn = 1 AND op <> 'd'
+),
+dimtab AS (
+  SELECT c.sink_table, c.row_key,
+         coalesce(map_from_entries(list(struct_pack(k := x.col, v := x.val)) FILTER (WHERE x.col IS NOT NULL)),
+                  MAP {}) AS data
+  FROM (SELECT DISTINCT sink_table, row_key FROM live_rows) c
+  LEFT JOIN cells x USING (sink_table, row_key)
+  WHERE c.sink_table IN (SELECT sink_table FROM current_dim)
+  GROUP BY c.sink_table, c.row_key
+)
+"""
+
+DIM_SYNC_SQL = _with(_CH, _RL, _DIMS) + "SELECT sink_table, row_key, data FROM dimtab"
+
+DIM_LIFECYCLE_SQL = _with(_RL, """
+life AS (
+  SELECT sink_table, ts, seq, op, lag(sink_table) OVER (PARTITION BY source_table ORDER BY ts, seq) AS prev_sink
+  FROM rules WHERE kind = 'dim'
+)""") + """
+SELECT prev_sink AS sink_table, ts, seq, 'drop' AS action FROM life
+WHERE op = 'u' AND prev_sink IS NOT NULL AND prev_sink <> sink_table
+UNION ALL
+SELECT sink_table, ts, seq,
+       CASE WHEN op = 'u' AND prev_sink IS NOT NULL AND prev_sink <> sink_table THEN 'create'
+            WHEN op IN ('r', 'c') THEN 'create' WHEN op = 'u' THEN 'reset' ELSE 'drop' END
+FROM life
+"""
+
+_HIER = """
+dim_cell AS (SELECT sink_table, TRY_CAST(row_key AS BIGINT) AS k, data FROM dimtab),
+hier AS (
+  SELECT s.k AS sku_id, s.data['sku_name'] AS sku_name, TRY_CAST(s.data['spu_id'] AS BIGINT) AS spu_id,
+         p.data['spu_name'] AS spu_name, TRY_CAST(s.data['tm_id'] AS BIGINT) AS trademark_id,
+         t.data['tm_name'] AS trademark_name, TRY_CAST(s.data['category3_id'] AS BIGINT) AS category3_id,
+         c3.data['name'] AS category3_name, TRY_CAST(c3.data['category2_id'] AS BIGINT) AS category2_id,
+         c2.data['name'] AS category2_name, TRY_CAST(c2.data['category1_id'] AS BIGINT) AS category1_id,
+         c1.data['name'] AS category1_name
+  FROM (SELECT * FROM dim_cell WHERE sink_table = 'dim_sku_info') s
+  LEFT JOIN (SELECT * FROM dim_cell WHERE sink_table = 'dim_spu_info') p ON p.k = TRY_CAST(s.data['spu_id'] AS BIGINT)
+  LEFT JOIN (SELECT * FROM dim_cell WHERE sink_table = 'dim_base_trademark') t ON t.k = TRY_CAST(s.data['tm_id'] AS BIGINT)
+  LEFT JOIN (SELECT * FROM dim_cell WHERE sink_table = 'dim_base_category3') c3
+         ON c3.k = TRY_CAST(s.data['category3_id'] AS BIGINT)
+  LEFT JOIN (SELECT * FROM dim_cell WHERE sink_table = 'dim_base_category2') c2
+         ON c2.k = TRY_CAST(c3.data['category2_id'] AS BIGINT)
+  LEFT JOIN (SELECT * FROM dim_cell WHERE sink_table = 'dim_base_category1') c1
+         ON c1.k = TRY_CAST(c2.data['category1_id'] AS BIGINT)
+),
+prov AS (SELECT k AS province_id, data['name'] AS province_name FROM dim_cell WHERE sink_table = 'dim_base_province')
+"""
+
+SKU_HIERARCHY_SQL = _with(_CH, _RL, _DIMS, _HIER) + "SELECT * FROM hier"
+
+_SALES = """
+sku_rows AS (
+  SELECT {stt} AS stt, sku_id,
+         sum(coalesce(order_price, 0) * coalesce(sku_num, 0))::DECIMAL(26,2) AS original_amount,
+         sum(coalesce(split_activity_amount, 0))::DECIMAL(26,2) AS activity_reduce_amount,
+         sum(coalesce(split_coupon_amount, 0))::DECIMAL(26,2) AS coupon_reduce_amount,
+         sum(coalesce(split_total_amount, 0))::DECIMAL(26,2) AS order_amount
+  FROM detail WHERE sku_id IS NOT NULL GROUP BY ALL
+),
+prov_rows AS (
+  SELECT {stt} AS stt, province_id, count(DISTINCT order_id)::BIGINT AS order_count,
+         sum(coalesce(split_total_amount, 0))::DECIMAL(26,2) AS order_amount
+  FROM detail WHERE province_id IS NOT NULL GROUP BY ALL
+)
+"""
+_STT10 = "make_timestamp((epoch_ms(ts) // 10000) * 10000 * 1000)"
+_STTDAY = "CAST(CAST(ts + INTERVAL 8 HOUR AS DATE) AS TIMESTAMP) - INTERVAL 8 HOUR"
+
+
+def _sku_sql(stt: str, size: str) -> str:
+    return _with(_CH, _LN, _RL, _DIMS, _HIER, _SALES.replace("{stt}", stt)) + f"""
+SELECT r.stt, r.stt + INTERVAL {size} AS edt, strftime(r.stt + INTERVAL 8 HOUR, '%Y-%m-%d') AS cur_date, r.sku_id,
+       h.sku_name, h.spu_id, h.spu_name, h.trademark_id, h.trademark_name, h.category3_id, h.category3_name,
+       h.category2_id, h.category2_name, h.category1_id, h.category1_name,
+       r.original_amount, r.activity_reduce_amount, r.coupon_reduce_amount, r.order_amount
+FROM sku_rows r LEFT JOIN hier h USING (sku_id)
+"""
+
+
+def _province_sql(stt: str, size: str) -> str:
+    return _with(_CH, _LN, _RL, _DIMS, _HIER, _SALES.replace("{stt}", stt)) + f"""
+SELECT r.stt, r.stt + INTERVAL {size} AS edt, strftime(r.stt + INTERVAL 8 HOUR, '%Y-%m-%d') AS cur_date,
+       r.province_id, p.province_name, r.order_count, r.order_amount
+FROM prov_rows r LEFT JOIN prov p USING (province_id)
+"""
+
+
+DWS_SKU_ORDER_SQL = _sku_sql(_STT10, "10 SECOND")
+SKU_ORDER_DAILY_SQL = _sku_sql(_STTDAY, "1 DAY")
+DWS_PROVINCE_ORDER_SQL = _province_sql(_STT10, "10 SECOND")
+PROVINCE_ORDER_DAILY_SQL = _province_sql(_STTDAY, "1 DAY")
+
+TRADE_RECONCILE_SQL = _with(_CH, _LN, _SALES.replace("{stt}", _STT10)) + """,
+days AS (
+  SELECT strftime(ts + INTERVAL 8 HOUR, '%Y-%m-%d') AS cur_date, count(*)::BIGINT AS line_count,
+         sum(coalesce(split_total_amount, 0))::DECIMAL(26,2) AS line_amount
+  FROM detail GROUP BY 1
+),
+sku AS (SELECT strftime(stt + INTERVAL 8 HOUR, '%Y-%m-%d') AS cur_date, sum(order_amount) AS a FROM sku_rows GROUP BY 1),
+prv AS (SELECT strftime(stt + INTERVAL 8 HOUR, '%Y-%m-%d') AS cur_date, sum(order_amount) AS a FROM prov_rows GROUP BY 1)
+SELECT d.cur_date, d.line_count, d.line_amount, coalesce(s.a, 0)::DECIMAL(26,2) AS sku_amount,
+       coalesce(p.a, 0)::DECIMAL(26,2) AS province_amount,
+       (d.line_amount - coalesce(s.a, 0))::DECIMAL(26,2) AS sku_gap,
+       (d.line_amount - coalesce(p.a, 0))::DECIMAL(26,2) AS province_gap
+FROM days d LEFT JOIN sku s USING (cur_date) LEFT JOIN prv p USING (cur_date)
+"""
+
+DIM_UPSERT_SQL = _with(_CH, """
+dimc AS (
+  SELECT tbl, CASE WHEN tbl = 'base_dic' THEN data->>'dic_code' ELSE data->>'id' END AS row_key, type, ts, seq, data
+  FROM clean WHERE topic = 'dim_changes'
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY tbl, row_key ORDER BY ts, seq) AS rn FROM dimc WHERE row_key IS NOT NULL
+),
+cut AS (
+  SELECT tbl, row_key, max(CASE WHEN type = 'delete' THEN rn END) AS del_rn, arg_max(type, rn) AS last_type
+  FROM numbered GROUP BY tbl, row_key
+),
+live_rows AS (
+  SELECT n.* FROM numbered n JOIN cut c USING (tbl, row_key)
+  WHERE (c.last_type IS NULL OR c.last_type <> 'delete') AND (c.del_rn IS NULL OR n.rn > c.del_rn)
+),
+cells AS (
+  SELECT l.tbl, l.row_key, e.key AS col, arg_max(json_extract_string(e.value, '$'), l.rn) AS val
+  FROM live_rows l, json_each(l.data) AS e WHERE json_type(e.value) <> 'NULL' GROUP BY ALL
+)""") + """
+SELECT c.tbl, c.row_key,
+       coalesce(map_from_entries(list(struct_pack(k := x.col, v := x.val)) FILTER (WHERE x.col IS NOT NULL)), MAP {}) AS data
+FROM (SELECT DISTINCT tbl, row_key FROM live_rows) c LEFT JOIN cells x USING (tbl, row_key)
+GROUP BY c.tbl, c.row_key
+"""
+
+DWD_BASE_DB_SQL = _with(_CH, _RL, """
+fact_rules AS (
+  SELECT *, lead(ts) OVER (PARTITION BY source_table, source_type ORDER BY ts, seq) AS valid_to,
+         list_transform(string_split(sink_columns, ','), lambda x: trim(x)) AS cols
+  FROM rules WHERE kind = 'fact'
+)""") + """
+SELECT r.sink_table, c.seq, c.ts,
+       coalesce(map_from_entries(list_transform(
+         list_filter(json_keys(c.data), lambda k: list_contains(r.cols, k)),
+         lambda k: struct_pack(k := k, v := json_extract_string(c.data, '$."' || k || '"')))), MAP {}) AS data
+FROM (SELECT * FROM env WHERE topic = 'db_changes' AND ts IS NOT NULL) c
+JOIN fact_rules r
+  ON c.tbl = r.source_table AND c.type = r.source_type AND r.op <> 'd' AND r.ts <= c.ts
+ AND (r.valid_to IS NULL OR c.ts < r.valid_to)
+"""
+
+DWS_REGISTER_SQL = DWD_BASE_DB_SQL.replace("""SELECT r.sink_table, c.seq, c.ts,""", """, base_db AS (
+SELECT r.sink_table, c.seq, c.ts,""", 1) + """)
+SELECT stt, stt + INTERVAL 10 SECOND AS edt, strftime(stt + INTERVAL 8 HOUR, '%Y-%m-%d') AS cur_date,
+       count(*)::BIGINT AS register_ct
+FROM (
+  SELECT make_timestamp((epoch_ms(ct) // 10000) * 10000 * 1000) AS stt FROM (
+    SELECT data['id'] AS id, try_strptime(data['create_time'], '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR AS ct
+    FROM base_db WHERE sink_table = 'dwd_user_register')
+  WHERE id IS NOT NULL AND ct IS NOT NULL)
+GROUP BY stt
+"""
+
+
 # Instants for every timestamp the queries compute (inputs' arrival_ts already is one).
 CLEAN_DB_CHANGES_SQL = _as_instants(CLEAN_DB_CHANGES_SQL, ['ts'])
 DWD_CART_ADD_SQL = _as_instants(DWD_CART_ADD_SQL, ['ts'])
@@ -348,3 +565,10 @@ DWD_PAY_SUCCESS_SQL = _as_instants(DWD_PAY_SUCCESS_SQL, ['ts'])
 DWD_PAY_SUCCESS_LITERAL_SQL = _as_instants(DWD_PAY_SUCCESS_LITERAL_SQL, ['ts'])
 RULE_SNAPSHOT_SQL = _as_instants(RULE_SNAPSHOT_SQL, ['ts'])
 CURRENT_RULES_SQL = _as_instants(CURRENT_RULES_SQL, ['ts'])
+DWD_BASE_DB_SQL = _as_instants(DWD_BASE_DB_SQL, ['ts'])
+DWS_REGISTER_SQL = _as_instants(DWS_REGISTER_SQL, ['stt', 'edt'])
+DIM_LIFECYCLE_SQL = _as_instants(DIM_LIFECYCLE_SQL, ['ts'])
+DWS_SKU_ORDER_SQL = _as_instants(DWS_SKU_ORDER_SQL, ['stt', 'edt'])
+SKU_ORDER_DAILY_SQL = _as_instants(SKU_ORDER_DAILY_SQL, ['stt', 'edt'])
+DWS_PROVINCE_ORDER_SQL = _as_instants(DWS_PROVINCE_ORDER_SQL, ['stt', 'edt'])
+PROVINCE_ORDER_DAILY_SQL = _as_instants(PROVINCE_ORDER_DAILY_SQL, ['stt', 'edt'])

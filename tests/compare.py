@@ -38,14 +38,24 @@ def _norm(v):
     if isinstance(v, (decimal.Decimal, float)):
         return round(float(v), 6)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, _cell(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)) and v and isinstance(v[0], tuple) and len(v[0]) == 2:
-        return tuple(sorted((k, _norm(x)) for k, x in v))
+        return tuple(sorted((k, _cell(x)) for k, x in v))
     if hasattr(v, "item"):
         return v.item()
     return v
 
 
+def _cell(x):
+    """Map cells are JSON value text; equal numbers may be written differently."""
+    if isinstance(x, str):
+        try:
+            return ("n", round(float(x), 6)) if x.strip() and x.strip()[0] in "-0123456789" else ("s", x)
+        except ValueError:
+            return ("s", x)
+    return ("s", x)
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):

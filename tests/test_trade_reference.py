@@ -24,6 +24,17 @@ CASES = [
     ("dwd_pay_success_literal", trade.dwd_pay_success_literal, trade_sql.DWD_PAY_SUCCESS_LITERAL_SQL),
     ("rule_snapshot", trade.rule_snapshot, trade_sql.RULE_SNAPSHOT_SQL),
     ("current_rules", trade.current_rules, trade_sql.CURRENT_RULES_SQL),
+    ("dim_lifecycle", trade.dim_lifecycle, trade_sql.DIM_LIFECYCLE_SQL),
+    ("dim_upsert", trade.dim_upsert, trade_sql.DIM_UPSERT_SQL),
+    ("dim_sync", trade.dim_sync, trade_sql.DIM_SYNC_SQL),
+    ("sku_hierarchy", trade.sku_hierarchy, trade_sql.SKU_HIERARCHY_SQL),
+    ("dwd_base_db", trade.dwd_base_db, trade_sql.DWD_BASE_DB_SQL),
+    ("dws_register", trade.dws_register, trade_sql.DWS_REGISTER_SQL),
+    ("dws_sku_order", trade.dws_sku_order, trade_sql.DWS_SKU_ORDER_SQL),
+    ("sku_order_daily", trade.sku_order_daily, trade_sql.SKU_ORDER_DAILY_SQL),
+    ("dws_province_order", trade.dws_province_order, trade_sql.DWS_PROVINCE_ORDER_SQL),
+    ("province_order_daily", trade.province_order_daily, trade_sql.PROVINCE_ORDER_DAILY_SQL),
+    ("trade_reconcile", trade.trade_reconcile, trade_sql.TRADE_RECONCILE_SQL),
 ]
 
 
