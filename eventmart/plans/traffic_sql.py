@@ -206,6 +206,43 @@ WHERE watermark IS NOT NULL
 """
 
 
+_ELEMENTS = """,
+elements AS (
+  SELECT r.*, e.pos::INT AS pos, json_extract(r.j, '$.{part}[' || e.pos || ']') AS el
+  FROM repaired r, unnest(range(json_array_length(r.j->'{part}')::BIGINT)) AS e(pos)
+  WHERE NOT r.has_start AND r.has_page AND json_type(r.j->'{part}') = 'ARRAY'
+)
+"""
+
+LOG_DISPLAYS_SQL = _LOGS + _ELEMENTS.replace("{part}", "displays") + """
+SELECT seq, pos, mid, uid, page_id, el->>'item' AS item, el->>'item_type' AS item_type,
+       TRY_CAST(el->>'pos_id' AS BIGINT) AS pos_id, TRY_CAST(el->>'pos_seq' AS BIGINT) AS pos_seq, ts
+FROM elements
+"""
+
+LOG_ACTIONS_SQL = _LOGS + _ELEMENTS.replace("{part}", "actions") + """
+SELECT seq, pos, mid, uid, page_id, el->>'action_id' AS action_id, el->>'item' AS item,
+       el->>'item_type' AS item_type, ts, make_timestamp(TRY_CAST(el->>'ts' AS BIGINT) * 1000) AS action_ts
+FROM elements
+"""
+
+DWD_BASE_LOG_SQL = _LOGS + _ELEMENTS.replace("elements", "displays_el").replace("{part}", "displays") \
+    + _ELEMENTS.replace("elements", "actions_el").replace("{part}", "actions") + """
+SELECT 'start' AS kind, seq, 0 AS pos, mid, ts, is_new, NULL AS page_id, item, NULL::TIMESTAMP AS action_ts
+FROM repaired WHERE has_start
+UNION ALL
+SELECT 'page', seq, 0, mid, ts, is_new, page_id, item, NULL FROM repaired WHERE NOT has_start AND has_page
+UNION ALL
+SELECT 'err', seq, 0, mid, ts, is_new, CASE WHEN NOT has_start THEN page_id END, item, NULL
+FROM repaired WHERE has_err
+UNION ALL
+SELECT 'display', seq, pos, mid, ts, is_new, page_id, el->>'item', NULL FROM displays_el
+UNION ALL
+SELECT 'action', seq, pos, mid, ts, is_new, page_id, el->>'item', make_timestamp(TRY_CAST(el->>'ts' AS BIGINT) * 1000)
+FROM actions_el
+"""
+
+
 # Instants for every timestamp the queries compute (inputs' arrival_ts already is one).
 PARSE_LOG_TOPIC_SQL = _as_instants(PARSE_LOG_TOPIC_SQL, ['ts'])
 CLEAN_LOGS_SQL = _as_instants(CLEAN_LOGS_SQL, ['ts'])
@@ -221,3 +258,6 @@ DWS_HOME_DETAIL_SQL = _as_instants(DWS_HOME_DETAIL_SQL, ['stt', 'edt'])
 LOGIN_FLAGS_SQL = _as_instants(LOGIN_FLAGS_SQL, ['ts'])
 DWS_LOGIN_SQL = _as_instants(DWS_LOGIN_SQL, ['stt', 'edt'])
 LATE_LOG_ROWS_SQL = _as_instants(LATE_LOG_ROWS_SQL, ['ts', 'watermark'])
+LOG_DISPLAYS_SQL = _as_instants(LOG_DISPLAYS_SQL, ['ts'])
+LOG_ACTIONS_SQL = _as_instants(LOG_ACTIONS_SQL, ['ts', 'action_ts'])
+DWD_BASE_LOG_SQL = _as_instants(DWD_BASE_LOG_SQL, ['ts', 'action_ts'])

@@ -22,6 +22,9 @@ CASES = [
     ("login_flags", traffic.login_flags, traffic_sql.LOGIN_FLAGS_SQL),
     ("dws_login", traffic.dws_login, traffic_sql.DWS_LOGIN_SQL),
     ("late_log_rows", traffic.late_log_rows, traffic_sql.LATE_LOG_ROWS_SQL),
+    ("log_displays", traffic.log_displays, traffic_sql.LOG_DISPLAYS_SQL),
+    ("log_actions", traffic.log_actions, traffic_sql.LOG_ACTIONS_SQL),
+    ("dwd_base_log", traffic.dwd_base_log, traffic_sql.DWD_BASE_LOG_SQL),
 ]
 
 
