@@ -141,7 +141,8 @@ def dwd_pay_success(spark, root, lower_s: int = -5, upper_s: int = 900):
 
 
 def dwd_pay_success_literal(spark, root):
-    """The payment window as the original job wrote it: 15 min before to 5 s after the line."""
+    """Reversed payment window, 15 min before to 5 s after the line: shows how many
+    paid lines such bounds would lose."""
     return dwd_pay_success(spark, root, -900, 5)
 
 
