@@ -84,42 +84,45 @@ def order_line_inserts(changes: DataFrame) -> DataFrame:
                     "ts")
 
 
-def _latest_match(lines: DataFrame, other: DataFrame, line_key: str, other_key: str, fields: list[str],
-                  prefix: str, how: str, bound_s: int) -> DataFrame:
-    """Join each line version (by seq) to rows of ``other`` on key within
-    +-``bound_s`` seconds of ts; of several matches the latest (ts, seq) wins."""
-    o = other.select(F.col(other_key).alias(f"{prefix}_key"), F.col("ts").alias(f"{prefix}_ts"),
-                     F.col("seq").alias(f"{prefix}_seq"), *[F.col(f).alias(f"{prefix}_{f}") for f in fields])
+def _within(other_ts: str, bound_s: int) -> F.Column:
     lo = F.col("ts") - F.expr(f"INTERVAL {bound_s} SECONDS")
     hi = F.col("ts") + F.expr(f"INTERVAL {bound_s} SECONDS")
-    cond = ((F.col(line_key) == F.col(f"{prefix}_key")) & (F.col(f"{prefix}_ts") >= lo)
-            & (F.col(f"{prefix}_ts") <= hi))
-    j = lines.join(o, cond, how)
-    best = F.max(F.when(F.col(f"{prefix}_key").isNotNull(),
-                        F.struct(F.col(f"{prefix}_ts"), F.col(f"{prefix}_seq"),
-                                 *[F.col(f"{prefix}_{f}").alias(f) for f in fields]))).alias(prefix)
-    keep = [c for c in lines.columns]
-    g = j.groupBy("seq").agg(best, *[F.first(c).alias(c) for c in keep if c != "seq"])
-    return g.select(*keep, *[F.col(f"{prefix}.{f}").alias(f) for f in fields])
+    return (F.col(other_ts) >= lo) & (F.col(other_ts) <= hi)
 
 
 def order_line_versions(changes: DataFrame, bound_s: int = 5) -> DataFrame:
     """Every inserted line record joined to its order header (inner) and to any
-    activity and coupon rows (left), all within +-``bound_s`` seconds."""
+    activity and coupon rows (left), all within +-``bound_s`` seconds; of several
+    matches the latest (ts, seq) wins.
+
+    The activity and coupon joins and the per-record pick all key on the line
+    id, so after the header join the data is shuffled by line id once.
+    """
     ins = changes.filter(F.col("type") == "insert")
     lines = order_line_inserts(ins)
     headers = ins.filter(F.col("tbl") == "order_info").select(
-        "seq", "ts", _long("id"), _long("user_id"), _long("province_id"))
+        F.col("seq").alias("h_seq"), F.col("ts").alias("h_ts"), to_long(D("id")).alias("h_id"),
+        _long("user_id"), _long("province_id"))
     acts = ins.filter(F.col("tbl") == "order_detail_activity").select(
-        "seq", "ts", _long("order_detail_id"), _long("activity_id"), _long("activity_rule_id"))
+        F.col("seq").alias("a_seq"), F.col("ts").alias("a_ts"), to_long(D("order_detail_id")).alias("a_line"),
+        _long("activity_id"), _long("activity_rule_id"))
     cps = ins.filter(F.col("tbl") == "order_detail_coupon").select(
-        "seq", "ts", _long("order_detail_id"), _long("coupon_id"))
-    v = _latest_match(lines, headers, "order_id", "id", ["user_id", "province_id"], "h", "inner", bound_s)
-    v = _latest_match(v, acts, "id", "order_detail_id", ["activity_id", "activity_rule_id"], "a", "left", bound_s)
-    v = _latest_match(v, cps, "id", "order_detail_id", ["coupon_id"], "c", "left", bound_s)
-    return v.select("seq", "id", "order_id", "user_id", "province_id", "sku_id", "sku_name", "order_price",
-                    "sku_num", "create_time", "split_total_amount", "split_activity_amount",
-                    "split_coupon_amount", "activity_id", "activity_rule_id", "coupon_id", "ts")
+        F.col("seq").alias("c_seq"), F.col("ts").alias("c_ts"), to_long(D("order_detail_id")).alias("c_line"),
+        _long("coupon_id"))
+    j = lines.join(headers, (F.col("order_id") == F.col("h_id")) & _within("h_ts", bound_s), "inner")
+    j = j.join(acts, (F.col("id") == F.col("a_line")) & _within("a_ts", bound_s), "left")
+    j = j.join(cps, (F.col("id") == F.col("c_line")) & _within("c_ts", bound_s), "left")
+    line_cols = [c for c in lines.columns if c not in ("id", "seq")]
+    g = j.groupBy("id", "seq").agg(
+        F.first(F.struct(*line_cols)).alias("l"),
+        F.max(F.struct("h_ts", "h_seq", "user_id", "province_id")).alias("h"),
+        F.max(F.when(F.col("a_line").isNotNull(),
+                     F.struct("a_ts", "a_seq", "activity_id", "activity_rule_id"))).alias("a"),
+        F.max(F.when(F.col("c_line").isNotNull(), F.struct("c_ts", "c_seq", "coupon_id"))).alias("c"))
+    return g.select("seq", "id", "l.order_id", "h.user_id", "h.province_id", "l.sku_id", "l.sku_name",
+                    "l.order_price", "l.sku_num", "l.create_time", "l.split_total_amount",
+                    "l.split_activity_amount", "l.split_coupon_amount", "a.activity_id", "a.activity_rule_id",
+                    "c.coupon_id", "l.ts")
 
 
 def latest_per_key(rows: DataFrame, key: str) -> DataFrame:

@@ -110,15 +110,15 @@ def kept_logs(records: DataFrame) -> DataFrame:
 
 def first_visit_info(logs: DataFrame) -> DataFrame:
     """Per mid: the first log (by ts, seq) carrying a valid '1'/'0' flag, and the
-    number of logs of the mid. Partial aggregation keeps hot devices cheap."""
-    valid = F.col("is_new").isin("1", "0")
-    first = F.min(F.when(valid, F.struct("ts", "seq", "is_new")))
+    number of logs of the mid. The flag is folded into a number so the struct is
+    fixed-width and Spark aggregates it in a hash table, combining map-side."""
+    flag = F.when(F.col("is_new") == "1", 1).when(F.col("is_new") == "0", 0)
+    first = F.min(F.when(flag.isNotNull(), F.struct("ts", "seq", flag.alias("flag"))))
     return (logs.groupBy("mid")
             .agg(first.alias("_fv"), F.count(F.lit(1)).alias("_rows"))
             .select("mid", "_rows",
                     F.col("_fv.ts").alias("_fv_ts"), F.col("_fv.seq").alias("_fv_seq"),
-                    (business_day(F.col("_fv.ts"))
-                     - F.when(F.col("_fv.is_new") == "0", 1).otherwise(0)).alias("_fv_day")))
+                    (business_day(F.col("_fv.ts")) - (1 - F.col("_fv.flag"))).alias("_fv_day")))
 
 
 def repair_flags(logs: DataFrame, hot_rows: int | None = None) -> DataFrame:
