@@ -11,7 +11,7 @@ from eventmart.operators import changes as C
 from eventmart.operators import daily, dims, facts, summaries
 from eventmart.operators import rules as R
 from eventmart.operators.windows import DAY, TEN_SECONDS
-from eventmart.session import new_run_dir
+from eventmart.session import materialize, new_run_dir
 from eventmart.sources.topics import read_topic
 
 CHANGE_TOPICS = ("db_changes", "dim_changes")
@@ -35,7 +35,9 @@ def clean_changes(spark, root, topics=CHANGE_TOPICS) -> DataFrame:
 
 
 def business_changes(spark, root) -> DataFrame:
-    return clean_changes(spark, root, ("db_changes",))
+    """Clean business-database changes, decoded once and stored for the job,
+    partitioned by source table: each fact branch reads only its tables."""
+    return materialize(clean_changes(spark, root, ("db_changes",)), "business_changes", partition_by="tbl")
 
 
 def rule_feed(spark, root) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import daily, keywords, logs, summaries
 from eventmart.operators.windows import DAY, TEN_SECONDS
+from eventmart.session import materialize
 from eventmart.sources.topics import read_table, read_topic
 
 
@@ -13,8 +14,18 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_topic(spark, root, "log_records")
 
 
+def _kept(spark: SparkSession, root: str) -> DataFrame:
+    """Usable logs, parsed and de-duplicated once and stored for the job."""
+    return materialize(logs.kept_logs(_records(spark, root)), "kept_logs")
+
+
+def _repaired(spark: SparkSession, root: str) -> DataFrame:
+    """Usable logs with repaired flags: the input of every detail output."""
+    return logs.repair_flags(_kept(spark, root))
+
+
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return logs.page_rows(logs.repaired_logs(_records(spark, root)))
+    return logs.page_rows(_repaired(spark, root))
 
 
 def _words(spark: SparkSession, root: str) -> DataFrame:
@@ -34,11 +45,13 @@ def clean_logs(spark, root):
 
 
 def repair_is_new(spark, root):
-    return logs.repair_is_new(_records(spark, root))
+    r = _repaired(spark, root)
+    return r.select("seq", "mid", "ts", "is_new_in", "is_new",
+                    (~r["is_new"].eqNullSafe(r["is_new_in"])).alias("changed"))
 
 
 def dwd_base_log(spark, root):
-    return logs.split_logs(logs.repaired_logs(_records(spark, root)))
+    return logs.split_logs(_repaired(spark, root))
 
 
 def log_pages(spark, root):
@@ -46,19 +59,19 @@ def log_pages(spark, root):
 
 
 def log_starts(spark, root):
-    return logs.start_rows(logs.repaired_logs(_records(spark, root)))
+    return logs.start_rows(_repaired(spark, root))
 
 
 def log_errors(spark, root):
-    return logs.error_rows(logs.repaired_logs(_records(spark, root)))
+    return logs.error_rows(_repaired(spark, root))
 
 
 def log_displays(spark, root):
-    return logs.display_rows(logs.repaired_logs(_records(spark, root)))
+    return logs.display_rows(_repaired(spark, root))
 
 
 def log_actions(spark, root):
-    return logs.action_rows(logs.repaired_logs(_records(spark, root)))
+    return logs.action_rows(_repaired(spark, root))
 
 
 def search_queries(spark, root):
@@ -103,4 +116,4 @@ def keyword_daily(spark, root):
 
 def late_log_rows(spark, root, delay_ms: int = 3000):
     from eventmart.operators.lateness import late_logs
-    return late_logs(logs.kept_logs(_records(spark, root)), delay_ms)
+    return late_logs(_kept(spark, root), delay_ms)

@@ -58,3 +58,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused sub-folder of the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str, partition_by: str | None = None):
+    """Write ``df`` once as a Parquet table in the shared folder and return a
+    reader of it.
+
+    Used for a layer's output that several branches of a job read (the cleaned
+    changes feed four fact branches; the cleaned logs feed the flag repair twice):
+    the raw JSON is then parsed once, each branch scans the table with its own
+    column pruning and, with ``partition_by``, partition pruning, and the lineage
+    is cut.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
+    return spark.read.parquet(path)
