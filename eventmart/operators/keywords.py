@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 
 from eventmart.operators.skew import keyed_lookup
 
+from eventmart.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 # Words above this count are joined by shuffle instead of broadcast.
 BROADCAST_WORDS_LIMIT = 2_000_000
 

@@ -74,17 +74,27 @@ def land_topics(spark: SparkSession, root: str, target: str, topics=TOPICS) -> d
 
 
 def stage_replay(spark: SparkSession, source: DataFrame, staged: str, batches: int) -> list[str]:
-    """Cut a topic table into ``batches`` files of contiguous seq ranges.
+    """Cut a topic table into ``batches`` folders of contiguous seq ranges.
 
-    Returns the file paths in seq order (one per range, so the list is bounded
-    by ``batches``). ``publish_replay`` then exposes them to a file stream.
+    Range bounds are approximate quantiles of seq, so the ranges are about equal
+    in size; the table is written once, partitioned by range number. Returns the
+    folders in seq order (one per non-empty range, bounded by ``batches``).
+    ``publish_replay`` then exposes them to a file stream.
     """
-    ranged = source.select("seq", "arrival_ts", "value").repartitionByRange(batches, "seq").sortWithinPartitions("seq")
-    ranged.write.mode("errorifexists").parquet(staged)
-    parts = (spark.read.schema(TOPIC_SCHEMA).parquet(staged)
-             .select(F.input_file_name().alias("f"), "seq")
-             .groupBy("f").agg(F.min("seq").alias("lo")).orderBy("lo"))
-    return [r["f"] for r in parts.collect()]
+    from pyspark.ml.feature import Bucketizer
+
+    rows = source.select("seq", "arrival_ts", "value")
+    cuts = rows.approxQuantile("seq", [i / batches for i in range(1, batches)], 0.001) if batches > 1 else []
+    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    if len(splits) > 2:
+        rows = Bucketizer(splits=splits, inputCol="_s", outputCol="_r").transform(
+            rows.withColumn("_s", F.col("seq").cast("double"))).drop("_s")
+    else:
+        rows = rows.withColumn("_r", F.lit(0.0))
+    rows = rows.withColumn("range", F.col("_r").cast("int")).drop("_r")
+    rows.repartition("range").sortWithinPartitions("seq").write.mode("errorifexists").partitionBy("range").parquet(staged)
+    present = {r["range"] for r in spark.read.parquet(staged).select("range").distinct().collect()}
+    return [f"{staged.rstrip('/')}/range={i}" for i in sorted(present)]
 
 
 def publish_replay(spark: SparkSession, files: list[str], target: str, start: int, stop: int) -> None:
