@@ -81,16 +81,20 @@ def keyword_summary(searches: DataFrame, words: DataFrame, window: str = TEN_SEC
     return finish_window(agg, window)
 
 
-def sku_summary(lines: DataFrame, hierarchy: DataFrame, window: str = TEN_SECONDS) -> DataFrame:
-    """Order amounts per SKU and window, enriched after aggregation."""
+def sku_amounts(lines: DataFrame, window: str = TEN_SECONDS) -> DataFrame:
+    """Order amounts per SKU and window (stt, sku_id, four amounts)."""
     lines = lines.filter(F.col("sku_id").isNotNull())
     z = lambda c: F.coalesce(F.col(c), F.lit(0))
-    agg = (lines.groupBy(window_stt(F.col("ts"), window).alias("stt"), "sku_id")
-           .agg(F.sum(z("order_price") * z("sku_num")).cast(MONEY_SUM).alias("original_amount"),
-                F.sum(z("split_activity_amount")).cast(MONEY_SUM).alias("activity_reduce_amount"),
-                F.sum(z("split_coupon_amount")).cast(MONEY_SUM).alias("coupon_reduce_amount"),
-                F.sum(z("split_total_amount")).cast(MONEY_SUM).alias("order_amount")))
-    enriched = agg.join(hierarchy, "sku_id", "left")
+    return (lines.groupBy(window_stt(F.col("ts"), window).alias("stt"), "sku_id")
+            .agg(F.sum(z("order_price") * z("sku_num")).cast(MONEY_SUM).alias("original_amount"),
+                 F.sum(z("split_activity_amount")).cast(MONEY_SUM).alias("activity_reduce_amount"),
+                 F.sum(z("split_coupon_amount")).cast(MONEY_SUM).alias("coupon_reduce_amount"),
+                 F.sum(z("split_total_amount")).cast(MONEY_SUM).alias("order_amount")))
+
+
+def sku_summary(lines: DataFrame, hierarchy: DataFrame, window: str = TEN_SECONDS) -> DataFrame:
+    """Order amounts per SKU and window, enriched after aggregation."""
+    enriched = sku_amounts(lines, window).join(hierarchy, "sku_id", "left")
     out = finish_window(enriched, window)
     return out.select("stt", "edt", "cur_date", "sku_id", "sku_name", "spu_id", "spu_name",
                       "trademark_id", "trademark_name", "category3_id", "category3_name",
@@ -98,12 +102,16 @@ def sku_summary(lines: DataFrame, hierarchy: DataFrame, window: str = TEN_SECOND
                       "original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount")
 
 
+def province_amounts(lines: DataFrame, window: str = TEN_SECONDS) -> DataFrame:
+    """Distinct orders and order amount per province and window."""
+    lines = lines.filter(F.col("province_id").isNotNull())
+    return (lines.groupBy(window_stt(F.col("ts"), window).alias("stt"), "province_id")
+            .agg(F.count_distinct("order_id").alias("order_count"),
+                 F.sum(F.coalesce(F.col("split_total_amount"), F.lit(0))).cast(MONEY_SUM).alias("order_amount")))
+
+
 def province_summary(lines: DataFrame, provinces: DataFrame, window: str = TEN_SECONDS) -> DataFrame:
     """Distinct orders and order amount per province and window, with the name."""
-    lines = lines.filter(F.col("province_id").isNotNull())
-    agg = (lines.groupBy(window_stt(F.col("ts"), window).alias("stt"), "province_id")
-           .agg(F.count_distinct("order_id").alias("order_count"),
-                F.sum(F.coalesce(F.col("split_total_amount"), F.lit(0))).cast(MONEY_SUM).alias("order_amount")))
-    enriched = agg.join(broadcast_if_small(provinces), "province_id", "left")
+    enriched = province_amounts(lines, window).join(broadcast_if_small(provinces), "province_id", "left")
     out = finish_window(enriched, window)
     return out.select("stt", "edt", "cur_date", "province_id", "province_name", "order_count", "order_amount")

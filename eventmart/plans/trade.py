@@ -210,10 +210,11 @@ def trade_reconcile(spark, root):
     z = F.coalesce(F.col("split_total_amount"), F.lit(0))
     per_day = (lines.groupBy(business_date(F.col("ts")).alias("cur_date"))
                .agg(F.count(F.lit(1)).alias("line_count"), F.sum(z).cast(MONEY_SUM).alias("line_amount")))
-    sku = (summaries.sku_summary(lines, dims.sku_hierarchy(dim_tables(spark, root)).limit(0), TEN_SECONDS)
-           .groupBy("cur_date").agg(F.sum("order_amount").alias("sku_amount")))
-    prov = (summaries.province_summary(lines, dims.provinces(dim_tables(spark, root)).limit(0), TEN_SECONDS)
-            .groupBy("cur_date").agg(F.sum("order_amount").alias("province_amount")))
+    sku = (summaries.sku_amounts(lines, TEN_SECONDS)
+           .groupBy(business_date(F.col("stt")).alias("cur_date")).agg(F.sum("order_amount").alias("sku_amount")))
+    prov = (summaries.province_amounts(lines, TEN_SECONDS)
+            .groupBy(business_date(F.col("stt")).alias("cur_date"))
+            .agg(F.sum("order_amount").alias("province_amount")))
     out = per_day.join(sku, "cur_date", "left").join(prov, "cur_date", "left")
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM)
     return out.select("cur_date", "line_count", "line_amount", zero("sku_amount").alias("sku_amount"),
