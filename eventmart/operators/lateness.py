@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 1_000_000
+MIN_RANGES = 4
 
 
 def max_before(rows: DataFrame, order_col: str = "seq", value_col: str = "ts",
@@ -25,7 +26,7 @@ def max_before(rows: DataFrame, order_col: str = "seq", value_col: str = "ts",
     """Add ``prior_max``: the largest ``value_col`` among rows with a smaller ``order_col``."""
     if ranges is None:
         n = rows.count()
-        ranges = max(1, min(10_000, n // ROWS_PER_RANGE + 1))
+        ranges = max(MIN_RANGES, min(10_000, n // ROWS_PER_RANGE + 1))
     cuts = rows.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.0005) if ranges > 1 else []
     splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
     if len(splits) > 2:

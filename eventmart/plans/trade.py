@@ -11,7 +11,7 @@ from eventmart.operators import changes as C
 from eventmart.operators import daily, dims, facts, summaries
 from eventmart.operators import rules as R
 from eventmart.operators.windows import DAY, TEN_SECONDS
-from eventmart.session import materialize, new_run_dir
+from eventmart.session import materialize
 from eventmart.sources.topics import read_topic
 
 CHANGE_TOPICS = ("db_changes", "dim_changes")
@@ -45,15 +45,11 @@ def rule_feed(spark, root) -> DataFrame:
     return R.rule_changes(read_topic(spark, root, "rule_changes")).cache()
 
 
-def dim_tables(spark, root, materialize: bool = True) -> DataFrame:
+def dim_tables(spark, root, store: bool = True) -> DataFrame:
     """Current dimension tables. Lookups read them several times, so the snapshot
     is materialised once in the shared checkpoint folder, which also cuts lineage."""
     d = dims.sync_dims(clean_changes(spark, root), rule_feed(spark, root))
-    if materialize:
-        path = new_run_dir(spark, "dim_tables")
-        d.write.mode("errorifexists").parquet(path)
-        d = spark.read.parquet(path)
-    return d
+    return materialize(d, "dim_tables") if store else d
 
 
 def dictionary(spark, root) -> DataFrame:
@@ -94,7 +90,7 @@ def dim_upsert(spark, root):
 
 
 def dim_sync(spark, root):
-    return dim_tables(spark, root, materialize=False)
+    return dim_tables(spark, root, store=False)
 
 
 def dim_table_view(spark, root, sink_table: str = "dim_base_province"):
