@@ -116,6 +116,17 @@ def dim_columns(rule_feed: DataFrame, sink_table: str) -> list[str]:
     return [c for c in row["sink_columns"].split(",") if c] if row else []
 
 
+def enrich(rows: DataFrame, dims: DataFrame, sink_table: str, key: str, columns: dict[str, str]) -> DataFrame:
+    """Copy cells of dimension ``sink_table`` onto ``rows`` by ``rows[key]`` = row key.
+
+    ``columns`` maps cell name -> output column. A miss keeps the row with nulls.
+    The join is left to the planner, which broadcasts small dimensions at run time.
+    """
+    t = dims.filter(F.col("sink_table") == sink_table).select(
+        F.col("row_key").alias("_dim_key"), *[F.col("data")[c].alias(a) for c, a in columns.items()])
+    return rows.join(t, rows[key].cast("string") == t["_dim_key"], "left").drop("_dim_key")
+
+
 def _dim(dims: DataFrame, name: str, cols: dict[str, str]) -> DataFrame:
     """Rows of dimension ``name``: ``cols`` maps cell name -> output column."""
     t = dims.filter(F.col("sink_table") == name)

@@ -103,3 +103,30 @@ def publish_replay(spark: SparkSession, files: list[str], target: str, start: in
     for i in range(start, min(stop, len(files))):
         (spark.read.schema(TOPIC_SCHEMA).parquet(files[i]).coalesce(1)
          .write.mode("errorifexists").parquet(f"{target.rstrip('/')}/part={i:06d}"))
+
+
+def as_topic_records(df: DataFrame, key: str | None = None, exclude=("sink_table",)) -> DataFrame:
+    """Rows as topic records: ``value`` is the row as JSON text (``key`` optional).
+
+    Routing fields listed in ``exclude`` stay as columns but are left out of the
+    JSON, so a routed row is written to its table without naming it.
+    """
+    fields = [c for c in df.columns if c not in exclude]
+    cols = [F.to_json(F.struct(*fields)).alias("value")]
+    if key:
+        cols.insert(0, F.col(key).cast("string").alias("key"))
+    kept = [c for c in exclude if c in df.columns]
+    return df.select(*kept, *cols)
+
+
+def write_topic(df: DataFrame, path: str, key: str | None = None) -> None:
+    """Append rows as JSON text records to a topic folder (one text line per row).
+
+    A Kafka sink takes the same ``key``/``value`` columns with ``format("kafka")``.
+    """
+    as_topic_records(df, key).select("value").write.mode("append").text(path)
+
+
+def write_routed(df: DataFrame, path: str) -> None:
+    """Append routed rows, one topic folder per ``sink_table``, without that field."""
+    as_topic_records(df).write.mode("append").partitionBy("sink_table").text(path)
