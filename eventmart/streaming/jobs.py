@@ -44,8 +44,11 @@ def kept_logs_stream(records: DataFrame, dedup: bool = True) -> DataFrame:
 
 
 def _stateful(df: DataFrame, keys: list[str], fn, out_schema: str, state_schema: str) -> DataFrame:
-    return df.groupBy(*keys).applyInPandasWithState(fn, out_schema, state_schema, "append",
-                                                     GroupStateTimeout.NoTimeout)
+    """Per-key state over ``df``; the event time also travels as epoch ms (``_ms``)."""
+    df = df.withColumn("_ms", F.unix_millis("ts"))
+    out = df.groupBy(*keys).applyInPandasWithState(fn, out_schema + ", _ms bigint", state_schema, "append",
+                                                    GroupStateTimeout.NoTimeout)
+    return out.drop("_ms")
 
 
 DETAIL_SCHEMA = ("kind string, seq bigint, pos int, mid string, ts timestamp, is_new string, "
