@@ -34,10 +34,17 @@ def clean_changes(spark, root, topics=CHANGE_TOPICS) -> DataFrame:
     return C.keep_clean(parsed_changes(spark, root, topics))
 
 
-def business_changes(spark, root) -> DataFrame:
-    """Clean business-database changes, decoded once and stored for the job,
-    partitioned by source table: each fact branch reads only its tables."""
-    return materialize(clean_changes(spark, root, ("db_changes",)), "business_changes", partition_by="tbl")
+def stored_changes(spark, root, topics=CHANGE_TOPICS) -> DataFrame:
+    """Clean changes decoded once per job and stored partitioned by topic and
+    source table: dimension routing and every fact branch read only the
+    partitions they need instead of parsing the topics again."""
+    return materialize(clean_changes(spark, root, topics), "clean_changes", partition_by=["topic", "tbl"])
+
+
+def business_changes(spark, root, stored: DataFrame | None = None) -> DataFrame:
+    """Clean business-database changes (from ``stored`` when given)."""
+    stored = stored if stored is not None else stored_changes(spark, root, ("db_changes",))
+    return stored.filter(F.col("topic") == "db_changes")
 
 
 def rule_feed(spark, root) -> DataFrame:
@@ -45,15 +52,25 @@ def rule_feed(spark, root) -> DataFrame:
     return R.rule_changes(read_topic(spark, root, "rule_changes")).cache()
 
 
-def dim_tables(spark, root, store: bool = True) -> DataFrame:
-    """Current dimension tables. Lookups read them several times, so the snapshot
-    is materialised once in the shared checkpoint folder, which also cuts lineage."""
-    d = dims.sync_dims(clean_changes(spark, root), rule_feed(spark, root))
+def dim_tables(spark, root, store: bool = True, stored: DataFrame | None = None) -> DataFrame:
+    """Current dimension tables.
+
+    Routing reads the stored clean changes of both topics; the routed rows are
+    stored once (the merge reads them in two branches), and lookups read the
+    result several times, so it is stored too unless ``store`` is false.
+    """
+    feed = rule_feed(spark, root)
+    stored = stored if stored is not None else stored_changes(spark, root)
+    routed = materialize(dims.route_to_dims(stored, feed), "routed_dims")
+    d = dims.merge_routed(routed, feed)
     return materialize(d, "dim_tables") if store else d
 
 
-def dictionary(spark, root) -> DataFrame:
-    return dims.code_versions(clean_changes(spark, root, ("dim_changes",)))
+def dictionary(spark, root, stored: DataFrame | None = None) -> DataFrame:
+    """History of the code dictionary (from the reference-table changes)."""
+    src = stored.filter(F.col("topic") == "dim_changes") if stored is not None \
+        else clean_changes(spark, root, ("dim_changes",))
+    return dims.code_versions(src)
 
 
 def parse_db_topic(spark, root):
@@ -108,7 +125,8 @@ def dwd_base_db(spark, root):
 
 
 def dwd_comment(spark, root):
-    return facts.comments(business_changes(spark, root), dictionary(spark, root))
+    stored = stored_changes(spark, root)
+    return facts.comments(business_changes(spark, root, stored), dictionary(spark, root, stored))
 
 
 def dwd_cart_add(spark, root):
@@ -133,8 +151,9 @@ def payment_success_changes(spark, root):
 
 
 def dwd_pay_success(spark, root, lower_s: int = -5, upper_s: int = 900):
-    ch = business_changes(spark, root)
-    return facts.paid_lines(facts.payment_successes(ch), facts.order_details(ch), dictionary(spark, root),
+    stored = stored_changes(spark, root)
+    ch = business_changes(spark, root, stored)
+    return facts.paid_lines(facts.payment_successes(ch), facts.order_details(ch), dictionary(spark, root, stored),
                             lower_s, upper_s)
 
 
@@ -175,13 +194,15 @@ def dws_register(spark, root):
 
 
 def _sku(spark, root, window):
-    lines = facts.order_details(business_changes(spark, root))
-    return summaries.sku_summary(lines, dims.sku_hierarchy(dim_tables(spark, root)), window)
+    stored = stored_changes(spark, root)
+    lines = facts.order_details(business_changes(spark, root, stored))
+    return summaries.sku_summary(lines, dims.sku_hierarchy(dim_tables(spark, root, stored=stored)), window)
 
 
 def _province(spark, root, window):
-    lines = facts.order_details(business_changes(spark, root))
-    return summaries.province_summary(lines, dims.provinces(dim_tables(spark, root)), window)
+    stored = stored_changes(spark, root)
+    lines = facts.order_details(business_changes(spark, root, stored))
+    return summaries.province_summary(lines, dims.provinces(dim_tables(spark, root, stored=stored)), window)
 
 
 def dws_sku_order(spark, root):

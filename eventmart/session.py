@@ -62,7 +62,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df, name: str, partition_by: str | None = None):
+def materialize(df, name: str, partition_by=None):
     """Write ``df`` once as a Parquet table in the shared folder and return a
     reader of it.
 
@@ -76,6 +76,6 @@ def materialize(df, name: str, partition_by: str | None = None):
     path = new_run_dir(spark, name)
     w = df.write.mode("errorifexists")
     if partition_by:
-        w = w.partitionBy(partition_by)
+        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.parquet(path)
     return spark.read.parquet(path)
