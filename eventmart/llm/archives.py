@@ -49,7 +49,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                        F.sha1(F.col("html").cast("binary")).alias("hex"), F.octet_length("html").alias("size"))
     first = (rows.where(F.col("size") >= revisit_bytes).groupBy("hex")
              .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("hex", "first"))
-    rows = rows.join(first, "hex", "left").withColumn("again", F.coalesce(F.col("id") != F.col("first"), F.lit(False)))
+    rows = rows.join(first.hint("merge"), "hex", "left").withColumn("again", F.coalesce(F.col("id") != F.col("first"), F.lit(False)))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit(END))
     block = F.concat(http, F.when(F.col("again"), F.lit("")).otherwise(F.col("html")))
     refers = F.when(F.col("again"), F.concat(

@@ -115,15 +115,30 @@ def spanning_links(near: np.ndarray) -> tuple[list[int], list[int]]:
     return a, b
 
 
+def _between(near: np.ndarray, half: int) -> tuple[list[int], list[int]]:
+    """Links between the first ``half`` rows and the others that the links within each half don't imply."""
+    within = near.copy()
+    within[:half, half:] = within[half:, :half] = False
+    group = np.arange(len(near))
+    for x, y in zip(*spanning_links(within)):
+        group[y] = group[x]
+    order = np.argsort(group, kind="stable")
+    heads, starts = np.unique(group[order], return_index=True)
+    met = np.logical_or.reduceat(np.logical_or.reduceat(near[order], starts)[:, order], starts, axis=1)
+    a, b = spanning_links(met)
+    return heads[a].tolist(), heads[b].tolist()
+
+
 def _linked(compare):
-    """A task over rows sorted by cell: ``compare`` gives the matrix of similar rows of one cell."""
+    """A task over rows sorted by cell and block: ``compare`` gives the matrix of similar rows of one cell."""
     def run(batches):
         for table, bounds in whole_groups(batches, "cell"):
-            ids, payload = table["id"].to_numpy(), table["payload"]
+            ids, blocks, payload = table["id"].to_numpy(), table["own"].to_numpy(), table["payload"]
             out_a, out_b = [], []
             for lo, hi in zip(bounds[:-1], bounds[1:]):
                 if hi - lo > 1:
-                    a, b = spanning_links(compare(payload[lo:hi].to_pylist()))
+                    near, half = compare(payload[lo:hi].to_pylist()), int(np.searchsorted(blocks[lo:hi], blocks[hi - 1]))
+                    a, b = _between(near, half) if half else spanning_links(near)
                     out_a += ids[lo:hi][a].tolist()
                     out_b += ids[lo:hi][b].tolist()
             yield pa.RecordBatch.from_arrays([pa.array(out_a, pa.int64()), pa.array(out_b, pa.int64())], ["a", "b"])
@@ -159,14 +174,14 @@ def link_groups(rows: DataFrame, compare) -> DataFrame:
 
     A group above BLOCK_ROWS rows is cut into blocks, and each pair of blocks is a cell
     of its own, so no task holds more than two blocks at once and none gets a whole
-    large group.
+    large group. Links within a block come from the cell that holds it alone.
     """
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.col("other")
     cells = (rows.withColumn("blocks", blocks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.xxhash64("grp", F.least("own", other), F.greatest("own", other)).alias("cell"), "id", "payload"))
-    return (cells.repartition("cell").sortWithinPartitions("cell", "id")
+             .select(F.xxhash64("grp", F.least("own", other), F.greatest("own", other)).alias("cell"), "own", "id", "payload"))
+    return (cells.repartition("cell").sortWithinPartitions("cell", "own")
             .mapInArrow(_linked(compare), "a long, b long"))
 
 
@@ -194,8 +209,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     families = connected_components(link_groups(meeting, _sketch_test(most_differing_bits(percent / 100))))
     families = materialize(families.withColumnRenamed("component", "family"), "families")
 
-    # One text per class: an id repeated with other texts brings all of them.
-    sets = (texts.join(families, "id").select("family", "id", "text")
+    # Families grow with the documents, so they are never broadcast, whatever their size today.
+    sets = (texts.join(families.hint("merge"), "id").select("family", "id", "text")
             .mapInArrow(_sets(shingle_words), "family long, id long, members binary").where("length(members) > 0"))
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
     grouped = sets.join(sizes, "family").select(F.col("family").alias("grp"), "size", "id", F.col("members").alias("payload"))

@@ -107,7 +107,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.withColumn("row_key", F.xxhash64("id", "text"))
     anchors = texts.where("id is not null").select("id", "text").mapInArrow(_anchors(window), "anchor long, id long")
-    anchors = materialize(anchors, "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
     met = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     windows = materialize(
