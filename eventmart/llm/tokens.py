@@ -3,7 +3,8 @@
 A piece of text is encoded with a segment tree over its byte positions. Each leaf holds
 the rank of the pair that starts there, so the root is the leftmost pair of smallest
 rank; a merge changes three leaves. A piece of n bytes takes n log n steps, also when it
-is one endless run of letters. Pieces seen before come from a cache of bounded size.
+is one endless run of letters. Short pieces, nearly all of them, go through their trees
+side by side in numpy. Runs of text seen before come from a cache of bounded size.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from eventmart.functions.shipping import ship_by_value
 from eventmart.llm.arrays import worker_state
 
-CACHE_PIECES = 1 << 19
+CACHE_PIECES = 1_200_000
+SHORT = 64
 ROWS = 1000
 _NONE = 1 << 62
 
@@ -77,21 +79,62 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[x] for x in parts if x is not None]
 
 
-class Pieces(dict):
-    """Encodings of text runs as int32 bytes, each run preceded by ``lead``; emptied when full."""
-
-    def __init__(self, lead: str, pattern, ranks: dict[bytes, int]):
-        super().__init__()
-        self.lead, self.pattern, self.ranks = lead, pattern, ranks
-
-    def __missing__(self, run: str) -> bytes:
-        ids = [i for piece in self.pattern.findall(self.lead + run) for i in merge_piece(piece.encode(), self.ranks)]
-        if len(self) >= CACHE_PIECES:
-            self.clear()
-        out = np.array(ids, np.int32).tobytes()
-        if len(run) < 64:
-            self[run] = out
-        return out
+class Pairs:
+    """For pairs of token ids, the id of the token that both make together."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        cuts = ((ranks.get(token[:i]), ranks.get(token[i:]), rank) for token, rank in ranks.items() for i in range(1, len(token)))
+        found = np.array([x for x in cuts if None not in x], np.int64).reshape(-1, 3)
+        keys = found[:, 0] << 32 | found[:, 1]
+        order = np.argsort(keys)
+        self.keys, self.merged = np.append(keys[order], _NONE), np.append(found[order, 2], 0)
+
+    def leaves(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Tree leaves for pairs at places ``at``: rank and place, or _NONE where no token results."""
+        keys = left << 32 | right
+        spot = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[spot] == keys, self.merged[spot] << 32 | at, _NONE)
+
+
+def merge_short(pieces: list[bytes], ranks: dict[bytes, int], pairs: Pairs) -> list[bytes]:
+    """Token ids, as int32 bytes, of pieces of at most SHORT bytes: every tree takes its next merge in the same step."""
+    lengths = np.array([len(x) for x in pieces])
+    half = 1 << int(lengths.max() - 1).bit_length()
+    width, n = half + 1, len(pieces)
+    of_byte = np.array([ranks[bytes([i])] for i in range(256)])
+    ids = np.zeros((n, width), np.int64)
+    inside = np.arange(width) < lengths[:, None]
+    ids[inside] = of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+    after, before = np.tile(np.arange(1, width + 1), (n, 1)), np.tile(np.arange(-1, half), (n, 1))
+    tree = np.full((n, 2 * half), _NONE)
+    if half > 1:
+        first = pairs.leaves(ids[:, :half], ids[:, 1:], np.arange(half))
+        tree[:, half:] = np.where(inside[:, 1:], first, _NONE)
+    level = half // 2
+    while level:
+        tree[:, level: 2 * level] = np.minimum(tree[:, 2 * level: 4 * level: 2], tree[:, 2 * level + 1: 4 * level: 2])
+        level //= 2
+    rows = np.flatnonzero(tree[:, 1] != _NONE) if half > 1 else np.zeros(0, np.int64)
+    while len(rows):
+        top = tree[rows, 1]
+        i = top & 0xFFFFFFFF
+        j, p = after[rows, i], before[rows, i]
+        k = after[rows, j]
+        ids[rows, i], inside[rows, j], after[rows, i] = top >> 32, False, k
+        before[rows, np.minimum(k, half)] = i
+        follows = k < lengths[rows]
+        tree[rows, half + j] = _NONE
+        tree[rows, half + i] = np.where(follows, pairs.leaves(ids[rows, i], ids[rows, np.minimum(k, half)], i), _NONE)
+        led = np.maximum(p, 0)
+        tree[rows, half + led] = np.where(p >= 0, pairs.leaves(ids[rows, led], ids[rows, i], led), tree[rows, half + led])
+        for spot in (j, i, led):
+            node = half + spot >> 1
+            while node[0]:  # all leaves lie equally deep
+                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+                node = node >> 1
+        rows = rows[tree[rows, 1] != _NONE]
+    tokens, ends = ids[inside].astype(np.int32).tobytes(), np.cumsum(inside.sum(axis=1) * 4).tolist()
+    return [tokens[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class Encoder:
@@ -100,14 +143,42 @@ class Encoder:
     _crowded = re.compile(r"\s |[\x1c-\x1f\x85]")
 
     def __init__(self, pattern: str, ranks: dict[bytes, int]):
-        compiled = regex.compile(pattern)
-        self.first, self.later = Pieces("", compiled, ranks), Pieces(" ", compiled, ranks)
-
-    def encode(self, text: str) -> bytes:
-        if self._crowded.search(text):  # a run of white space is split as a whole
-            return b"".join(map(self.first.__getitem__, self.first.pattern.findall(text)))
-        head, *rest = text.split(" ")
-        return self.first[head] + b"".join(map(self.later.__getitem__, rest))
+        self.pattern, self.ranks, self.pairs = regex.compile(pattern), ranks, Pairs(ranks)
+        self.runs: dict[str, bytes] = {}  # after a space
+        self.pieces: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        new = [(x, x.encode()) for x in pieces - self.pieces.keys()]
+        short = [x for x in new if len(x[1]) <= SHORT and x[1] not in self.ranks]
+        for piece, raw in new:
+            if raw in self.ranks or len(raw) > SHORT:
+                self.pieces[piece] = np.array(merge_piece(raw, self.ranks), np.int32).tobytes()
+        short.sort(key=lambda x: len(x[1]))
+        at = 0
+        while at < len(short):  # trees of one size together
+            most = 1 << (len(short[at][1]) - 1).bit_length()
+            end = at + 1
+            while end < len(short) and end - at < 1 << 15 and len(short[end][1]) <= most:
+                end += 1
+            for (piece, _), ids in zip(short[at:end], merge_short([x[1] for x in short[at:end]], self.ranks, self.pairs)):
+                self.pieces[piece] = ids
+            at = end
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as int32 bytes."""
+        if len(self.runs) + len(self.pieces) > CACHE_PIECES:
+            self.runs.clear()
+            self.pieces.clear()
+        # A run of white space is split as a whole, so texts with such runs don't fall apart at spaces.
+        cut = [None if self._crowded.search(text) else text.split(" ") for text in texts]
+        heads = [self.pattern.findall(text if own is None else own[0]) for text, own in zip(texts, cut)]
+        new = set().union(*(own[1:] for own in cut if own)) - self.runs.keys()
+        split = {run: self.pattern.findall(" " + run) for run in new}
+        self._learn(set().union(*heads, *split.values()))
+        piece, run = self.pieces.__getitem__, self.runs.__getitem__
+        for name, own in split.items():
+            self.runs[name] = b"".join(map(piece, own))
+        return [b"".join(map(piece, head)) + b"".join(map(run, own[1:] if own else ())) for head, own in zip(heads, cut)]
 
 
 def _encode(pattern: str, ranks: dict[bytes, int]):
@@ -121,7 +192,7 @@ def _encode(pattern: str, ranks: dict[bytes, int]):
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                ids = [encoder.encode(text or "") for text in part["text"].to_pylist()]
+                ids = encoder.encode([text or "" for text in part["text"].to_pylist()])
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays([part["id"], tokens], ["id", "tokens"])
