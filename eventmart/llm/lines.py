@@ -64,6 +64,8 @@ def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     templates = fields.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct("spot", "token"))),
                                                        lambda x: x["token"]).alias("template"))
     same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda x: x))
+    fixed = F.size(F.filter("template", lambda x: x != FIELD))
+    templates = templates.where(fixed * 2 >= F.size("template"))  # rows of numbers are no template
     agreeing = lines.join(templates, "leaf").where(same >= agreement * F.size("tokens")).select("leaf", "id", "at", "template")
     agreeing = materialize(agreeing, "template-lines")
     counted = (agreeing.select("leaf", "id").distinct().groupBy("leaf").agg(F.count("*").alias("documents"))
