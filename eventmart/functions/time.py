@@ -32,12 +32,20 @@ def business_midnight(day: Column) -> Column:
     return F.timestamp_millis(day.cast("long") * F.lit(DAY_MS) - F.lit(BUSINESS_OFFSET_MS))
 
 
+# Years 1 to 9999, beyond which an epoch number is no event time.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
 def from_epoch_millis(ms: Column) -> Column:
-    return F.timestamp_millis(ms.cast("long"))
+    """Instant of an epoch number in milliseconds; null outside the years 1 to 9999."""
+    ms = ms.cast("long")
+    return F.when(ms.between(FIRST_SECOND * 1000, LAST_SECOND * 1000 + 999), F.timestamp_millis(ms))
 
 
 def from_epoch_seconds(s: Column) -> Column:
-    return F.timestamp_seconds(s.cast("long"))
+    """Instant of an epoch number in seconds; null outside the years 1 to 9999."""
+    s = s.cast("long")
+    return F.when(s.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(s))
 
 
 def parse_business_datetime(text: Column) -> Column:

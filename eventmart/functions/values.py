@@ -14,6 +14,11 @@ def to_long(c: Column) -> Column:
     return c.try_cast("bigint")
 
 
+def to_epoch(c: Column) -> Column:
+    """A whole number from JSON text, also one written with an exponent (``1.7E12``)."""
+    return F.coalesce(c.try_cast("bigint"), c.try_cast("decimal(38,6)").try_cast("bigint"))
+
+
 def to_money(c: Column) -> Column:
     return c.try_cast(MONEY)
 

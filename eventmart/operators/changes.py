@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions.time import from_epoch_seconds
-from eventmart.functions.values import TEXT_MAP, json_map, to_long
+from eventmart.functions.values import TEXT_MAP, json_map, to_epoch
 from eventmart.sources.topics import distinct_records
 
 CHANGE_ENVELOPE = T.StructType(
@@ -35,14 +35,16 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     return p.select(
         "topic", "seq", "arrival_ts", "value", reason.alias("reason"),
         F.col("j.database").alias("db"), F.col("j.table").alias("tbl"), F.col("j.type").alias("type"),
-        from_epoch_seconds(to_long(F.col("j.ts"))).alias("ts"),
+        from_epoch_seconds(to_epoch(F.col("j.ts"))).alias("ts"),
         F.coalesce(json_map(F.col("j.data")), F.create_map().cast(TEXT_MAP)).alias("data"),
         json_map(F.col("j.old")).alias("old"))
 
 
-def parse_db_topic(records: DataFrame) -> DataFrame:
-    """One typed row per distinct (topic, seq) envelope that has a table field."""
+def parse_db_topic(records: DataFrame, tables: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per distinct (topic, seq) envelope that has a table field, of ``tables`` only if given."""
     d = decode_envelopes(records).filter(F.col("reason").isNull())
+    if tables:
+        d = d.filter(F.col("tbl").isin(*tables))
     out = d.select("topic", "seq", "arrival_ts", "db", "tbl", "type", "ts", "data", "old")
     return distinct_records(out, ("topic", "seq"))
 
@@ -61,8 +63,3 @@ def keep_clean(changes: DataFrame, database: str = "shop") -> DataFrame:
 
 def clean_db_changes(parsed: DataFrame, database: str = "shop") -> DataFrame:
     return keep_clean(parsed, database).select("topic", "seq", "tbl", "type", "ts")
-
-
-def rows_of(changes: DataFrame, table: str, type_: str | None = None) -> DataFrame:
-    c = changes.filter(F.col("tbl") == table)
-    return c.filter(F.col("type") == type_) if type_ else c

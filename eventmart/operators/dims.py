@@ -176,7 +176,9 @@ def code_versions(clean_dim_changes: DataFrame, table: str = "base_dic", key: st
     over one code's changes stays small.
     """
     c = clean_dim_changes.filter(F.col("tbl") == table).select(
-        F.col("data")[key].alias("code"), "type", "ts", "seq", F.col("data")[field].alias("val"))
+        F.col("data")[key].alias("code"), "type", "ts", "seq",
+        # What a delete record holds is the life that ends, not the next one.
+        F.when(~F.col("type").eqNullSafe("delete"), F.col("data")[field]).alias("val"))
     c = c.filter(F.col("code").isNotNull())
     w = Window.partitionBy("code").orderBy("ts", "seq")
     c = c.withColumn("_era", F.sum(F.when(F.col("type") == "delete", 1).otherwise(0)).over(w))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions.time import business_day, from_epoch_millis
-from eventmart.functions.values import json_map, json_map_array, to_long
+from eventmart.functions.values import json_map, json_map_array, to_epoch, to_long
 from eventmart.operators.skew import keyed_lookup
 from eventmart.sources.topics import distinct_records
 
@@ -60,7 +60,7 @@ def parse_log_topic(records: DataFrame) -> DataFrame:
         F.col("err").isNotNull().alias("has_err"),
         F.coalesce(F.size("displays"), F.lit(0)).cast("int").alias("n_displays"),
         F.coalesce(F.size("actions"), F.lit(0)).cast("int").alias("n_actions"),
-        from_epoch_millis(to_long(F.col("ts_raw"))).alias("ts"),
+        from_epoch_millis(to_epoch(F.col("ts_raw"))).alias("ts"),
     )
     # size() of a null array is -1 under legacy settings; clamp to 0.
     out = (out.withColumn("n_displays", F.greatest("n_displays", F.lit(0)))
@@ -92,7 +92,7 @@ def parsed_logs(records: DataFrame) -> DataFrame:
     out = env.select(
         "seq", "arrival_ts",
         *[F.col("common")[c].alias(c) for c in COMMON_FIELDS],
-        from_epoch_millis(to_long(F.col("ts_raw"))).alias("ts"),
+        from_epoch_millis(to_epoch(F.col("ts_raw"))).alias("ts"),
         "page", "start", "err", "displays", "actions")
     out = out.withColumn("reason", _clean_reason())
     return distinct_records(out)

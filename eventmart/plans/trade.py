@@ -25,20 +25,20 @@ def change_records(spark: SparkSession, root: str, topics=CHANGE_TOPICS) -> Data
     return out
 
 
-def parsed_changes(spark, root, topics=CHANGE_TOPICS) -> DataFrame:
-    return C.parse_db_topic(change_records(spark, root, topics))
+def parsed_changes(spark, root, topics=CHANGE_TOPICS, tables: tuple[str, ...] = ()) -> DataFrame:
+    return C.parse_db_topic(change_records(spark, root, topics), tables)
 
 
-def clean_changes(spark, root, topics=CHANGE_TOPICS) -> DataFrame:
-    """Clean rows (with data and old maps) of the shop database."""
-    return C.keep_clean(parsed_changes(spark, root, topics))
+def clean_changes(spark, root, topics=CHANGE_TOPICS, tables: tuple[str, ...] = ()) -> DataFrame:
+    """Clean rows (with data and old maps) of the shop database, of ``tables`` only if given."""
+    return C.keep_clean(parsed_changes(spark, root, topics, tables))
 
 
-def stored_changes(spark, root, topics=CHANGE_TOPICS) -> DataFrame:
+def stored_changes(spark, root, topics=CHANGE_TOPICS, tables: tuple[str, ...] = ()) -> DataFrame:
     """Clean changes decoded once per job and stored partitioned by topic and
     source table: dimension routing and every fact branch read only the
     partitions they need instead of parsing the topics again."""
-    return materialize(clean_changes(spark, root, topics), "clean_changes", partition_by=["topic", "tbl"])
+    return materialize(clean_changes(spark, root, topics, tables), "clean_changes", partition_by=["topic", "tbl"])
 
 
 def business_changes(spark, root, stored: DataFrame | None = None) -> DataFrame:
@@ -47,13 +47,27 @@ def business_changes(spark, root, stored: DataFrame | None = None) -> DataFrame:
     return stored.filter(F.col("topic") == "db_changes")
 
 
+ORDER_TABLES = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
+
+
+def table_changes(spark, root, table: str) -> DataFrame:
+    """Clean changes of one business table, read once and stored nowhere."""
+    return clean_changes(spark, root, ("db_changes",), (table,))
+
+
+def order_changes(spark, root) -> DataFrame:
+    """Clean changes of the tables that make order lines, stored because each is read on its own."""
+    return stored_changes(spark, root, ("db_changes",), ORDER_TABLES)
+
+
 def rule_feed(spark, root) -> DataFrame:
-    """The rule feed, kept in memory: it is tiny and read by several lookups."""
-    return R.rule_changes(read_topic(spark, root, "rule_changes")).cache()
+    """The rule feed as it stands now; every call sees rules that were added meanwhile."""
+    return R.rule_changes(read_topic(spark, root, "rule_changes"))
 
 
-def dim_tables(spark, root, store: bool = True, stored: DataFrame | None = None) -> DataFrame:
-    """Current dimension tables.
+def dim_tables(spark, root, store: bool = True, stored: DataFrame | None = None,
+               sinks: tuple[str, ...] = ()) -> DataFrame:
+    """Current dimension tables, of ``sinks`` only if given.
 
     Routing reads the stored clean changes of both topics; the routed rows are
     stored once (the merge reads them in two branches), and lookups read the
@@ -61,7 +75,8 @@ def dim_tables(spark, root, store: bool = True, stored: DataFrame | None = None)
     """
     feed = rule_feed(spark, root)
     stored = stored if stored is not None else stored_changes(spark, root)
-    routed = materialize(dims.route_to_dims(stored, feed), "routed_dims")
+    routed = dims.route_to_dims(stored, feed)
+    routed = materialize(routed.filter(F.col("sink_table").isin(*sinks)) if sinks else routed, "routed_dims")
     d = dims.merge_routed(routed, feed)
     return materialize(d, "dim_tables") if store else d
 
@@ -130,24 +145,24 @@ def dwd_comment(spark, root):
 
 
 def dwd_cart_add(spark, root):
-    return facts.cart_adds(business_changes(spark, root))
+    return facts.cart_adds(table_changes(spark, root, "cart_info"))
 
 
 def order_line_inserts(spark, root):
-    return facts.order_line_inserts(business_changes(spark, root))
+    return facts.order_line_inserts(table_changes(spark, root, "order_detail"))
 
 
 def dwd_order_detail(spark, root):
-    return facts.order_details(business_changes(spark, root))
+    return facts.order_details(order_changes(spark, root))
 
 
 def order_detail_deltas(spark, root):
-    v = facts.order_line_versions(business_changes(spark, root))
+    v = facts.order_line_versions(order_changes(spark, root))
     return facts.amount_deltas(v)
 
 
 def payment_success_changes(spark, root):
-    return facts.payment_successes(business_changes(spark, root))
+    return facts.payment_successes(table_changes(spark, root, "payment_info"))
 
 
 def dwd_pay_success(spark, root, lower_s: int = -5, upper_s: int = 900):
@@ -164,19 +179,19 @@ def dwd_pay_success_literal(spark, root):
 
 
 def order_info_current(spark, root):
-    return facts.order_info_current(business_changes(spark, root))
+    return facts.order_info_current(table_changes(spark, root, "order_info"))
 
 
 def cart_current(spark, root):
-    return facts.cart_current(business_changes(spark, root))
+    return facts.cart_current(table_changes(spark, root, "cart_info"))
 
 
 def cart_user_daily_first(spark, root):
-    return daily.user_daily_first(facts.cart_adds(business_changes(spark, root)), "user_id")
+    return daily.user_daily_first(facts.cart_adds(table_changes(spark, root, "cart_info")), "user_id")
 
 
 def dws_cart_uu(spark, root):
-    firsts = daily.user_daily_first(facts.cart_adds(business_changes(spark, root)), "user_id")
+    firsts = daily.user_daily_first(facts.cart_adds(table_changes(spark, root, "cart_info")), "user_id")
     return summaries.count_summary(firsts, "cart_add_uu_ct", TEN_SECONDS)
 
 
@@ -202,7 +217,7 @@ def _sku(spark, root, window):
 def _province(spark, root, window):
     stored = stored_changes(spark, root)
     lines = facts.order_details(business_changes(spark, root, stored))
-    return summaries.province_summary(lines, dims.provinces(dim_tables(spark, root, stored=stored)), window)
+    return summaries.province_summary(lines, dims.provinces(dim_tables(spark, root, stored=stored, sinks=("dim_base_province",))), window)
 
 
 def dws_sku_order(spark, root):
@@ -223,7 +238,7 @@ def province_order_daily(spark, root):
 
 def trade_reconcile(spark, root):
     """Per UTC+8 day: line amounts against the SKU and province 10 s summaries."""
-    lines = facts.order_details(business_changes(spark, root))
+    lines = materialize(facts.order_details(order_changes(spark, root)), "order_lines")
     z = F.coalesce(F.col("split_total_amount"), F.lit(0))
     per_day = (lines.groupBy(business_date(F.col("ts")).alias("cur_date"))
                .agg(F.count(F.lit(1)).alias("line_count"), F.sum(z).cast(MONEY_SUM).alias("line_amount")))
@@ -243,8 +258,3 @@ def trade_reconcile(spark, root):
 def late_change_rows(spark, root, delay_s: int = 5):
     from eventmart.operators.lateness import late_changes
     return late_changes(business_changes(spark, root), delay_s)
-
-
-def land_raw_topics(spark, root):
-    from eventmart.sources.topics import landed_topics
-    return landed_topics(spark, root)

@@ -46,10 +46,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir``. Only when the setting is
     absent (a local session, e.g. in tests) is a fresh local folder created and
-    registered, so that lineage cuts and stream checkpoints still have a home.
+    registered, so that lineage cuts and stream checkpoints still have a home. On a
+    cluster a missing setting is an error, since executors don't share local folders.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="eventmart-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventmart.functions.time import business_date, from_epoch_millis, parse_business_datetime
-from eventmart.functions.values import MONEY_SUM
+from eventmart.functions.values import MONEY_SUM, to_epoch
 from eventmart.operators import changes as C
 from eventmart.operators import facts, logs
 from eventmart.streaming import state as S
@@ -37,7 +37,7 @@ def kept_logs_stream(records: DataFrame, dedup: bool = True) -> DataFrame:
     env = logs.parse_envelopes(distinct_deliveries(records) if dedup else records).filter("ok")
     out = env.select(
         "seq", "arrival_ts", *[F.col("common")[c].alias(c) for c in logs.COMMON_FIELDS],
-        from_epoch_millis(F.col("ts_raw").try_cast("bigint")).alias("ts"),
+        from_epoch_millis(to_epoch(F.col("ts_raw"))).alias("ts"),
         "page", "start", "err", "displays", "actions")
     return out.filter(~(F.col("mid").isNull() | (F.col("mid") == "") | F.col("ts").isNull()
                         | (F.col("page").isNull() & F.col("start").isNull())))
@@ -130,7 +130,12 @@ def login_stream(records: DataFrame, delay: str = "5 seconds") -> DataFrame:
     return _window_labels(agg).select("stt", "edt", "cur_date", "uu_ct", "back_ct")
 
 
-def keyword_stream(records: DataFrame, segment, delay: str = "5 seconds") -> DataFrame:
+# A record is on time while its window is open. Where copies are dropped by event time, a
+# record may lag by the lateness of 5 s and the window's 10 s together.
+OPEN_WINDOW_DELAY = "15 seconds"
+
+
+def keyword_stream(records: DataFrame, segment, delay: str = OPEN_WINDOW_DELAY) -> DataFrame:
     """``segment`` maps a text column to an array of distinct keywords."""
     p = (_pages_stream(records, dedup=False).withWatermark("ts", delay)
          .dropDuplicatesWithinWatermark(["seq"]))
@@ -154,7 +159,7 @@ def cart_uu_stream(records: DataFrame, delay: str = "5 seconds") -> DataFrame:
     return _window_labels(agg).select("stt", "edt", "cur_date", "cart_add_uu_ct")
 
 
-def register_stream(records: DataFrame, rule_feed: DataFrame, delay: str = "5 seconds") -> DataFrame:
+def register_stream(records: DataFrame, rule_feed: DataFrame, delay: str = OPEN_WINDOW_DELAY) -> DataFrame:
     """Registrations routed by the fact rules in force (rules joined as a static table)."""
     env = C.decode_envelopes(records.withColumn("topic", F.lit("db_changes")))
     routed = facts.route_facts(env.filter(F.col("reason").isNull()), rule_feed)
@@ -204,11 +209,13 @@ def _changes_on_event_time(records: DataFrame, delay: str) -> DataFrame:
     return C.keep_clean(env.dropDuplicatesWithinWatermark(["seq"]))
 
 
-def order_line_matches_stream(records: DataFrame, bound_s: int = 5, delay: str = "5 seconds") -> DataFrame:
+def order_line_matches_stream(records: DataFrame, bound_s: int = 5, delay: str = "5 seconds",
+                              promotions: bool = True) -> DataFrame:
     """Wide order-line rows from four change streams joined within +-``bound_s`` s.
 
     Lines join headers (inner) and activity and coupon rows (left outer); all
-    joins are time-bounded, so the watermark clears their state. Each output
+    joins are time-bounded, so the watermark clears their state. Without
+    ``promotions`` only the header is joined and a line comes out at once. Each output
     row carries the (ts, seq) of every side, used to keep the latest match.
     """
     ch = _changes_on_event_time(records, delay).filter(F.col("type") == "insert")
@@ -231,6 +238,8 @@ def order_line_matches_stream(records: DataFrame, bound_s: int = 5, delay: str =
     # sides' times are kept as plain numbers for ordering matches.
     j = lines.join(hdr, F.expr(f"order_id = h_id AND h_ts BETWEEN ts - {b} AND ts + {b}"), "inner")
     j = j.withColumn("h_us", F.unix_micros("h_ts")).drop("h_ts")
+    if not promotions:
+        return j
     j = j.join(act, F.expr(f"id = a_line AND a_ts BETWEEN ts - {b} AND ts + {b}"), "left")
     j = j.withColumn("a_us", F.unix_micros("a_ts")).drop("a_ts")
     j = j.join(cpn, F.expr(f"id = c_line AND c_ts BETWEEN ts - {b} AND ts + {b}"), "left")
@@ -286,7 +295,8 @@ def paid_line_upserts(records: DataFrame, dic_versions: DataFrame, lower_s: int
 
 def amount_delta_stream(records: DataFrame, bound_s: int = 5, delay: str = "5 seconds") -> DataFrame:
     """Per line id, each new version's amounts minus the previous version's."""
-    m = order_line_matches_stream(records, bound_s, delay)
+    # Amounts need no promotion rows, and waiting for them would hold back the last windows.
+    m = order_line_matches_stream(records, bound_s, delay, promotions=False)
     z = lambda c: F.coalesce(F.col(c), F.lit(0))
     v = m.select("id", "seq", "ts", "sku_id", "province_id", "order_id",
                  (z("order_price") * z("sku_num")).cast(MONEY_SUM).alias("original_amount"),

@@ -151,3 +151,33 @@ def test_fact_routing_follows_rule_changes(spark):
             change("favor_info", "insert", {"id": 2, "user_id": 2, "sku_id": 3}, T0 + 20)]
     routed = facts.route_facts(C.parse_db_topic(with_topic(topic(spark, recs), "db_changes")), rules).collect()
     assert [(r["seq"], r["data"]) for r in routed] == [(2, {"id": "2", "user_id": "2"})]
+
+
+def test_event_times_out_of_range_are_null_and_exponents_read(spark):
+    recs = [change("cart_info", "insert", {"id": 1}, ts) for ts in (99999999999999999, -99999999999999999, "soon", T0)]
+    recs.append('{"database":"shop","table":"cart_info","type":"insert","ts":1.7145216E9,"data":{"id":1}}')
+    got = {r["seq"]: r["ts"] for r in C.parse_db_topic(with_topic(topic(spark, recs), "db_changes")).collect()}
+    assert [got[i] is None for i in range(1, 6)] == [True, True, True, False, False]
+    assert got[5].year == 2024
+
+
+def test_code_name_ends_with_its_deletion(spark):
+    recs = [change("base_dic", "insert", {"dic_code": "1", "dic_name": "old"}, T0),
+            change("base_dic", "delete", {"dic_code": "1", "dic_name": "old"}, T0 + 1),
+            change("base_dic", "insert", {"dic_code": "1", "dic_name": None}, T0 + 2)]
+    got = dims.code_versions(clean(spark, recs, "dim_changes")).orderBy("valid_from").collect()
+    assert [r["name"] for r in got] == ["old", None]
+
+
+def test_new_rules_are_seen_by_the_next_read(spark, tmp_path):
+    from eventmart.plans.trade import rule_feed
+
+    def rule(table):
+        row = {"source_table": table, "sink_table": "dim_" + table, "sink_columns": "id", "sink_row_key": "id", "sink_family": "f"}
+        return {"before": None, "after": row, "source": {"db": "c", "table": "table_process_dim"}, "op": "c", "ts_ms": 1}
+
+    path = str(tmp_path / "rule_changes.parquet")
+    topic(spark, [rule("a")]).write.parquet(path)
+    assert rule_feed(spark, str(tmp_path)).count() == 1
+    topic(spark, [rule("b")], 2).write.mode("append").parquet(path)
+    assert rule_feed(spark, str(tmp_path)).count() == 2
