@@ -1,132 +1,117 @@
-"""Web archives (WARC 1.1): writing pages, indexing the files, and reading records by byte range.
-
-Archives are written by Spark's text writer, whose line separator ends each record, so a
-lost task leaves no half file. The index comes first: one pass over the files notes each
-record's offset, length, URL and digest without loading its payload. Records are then
-read through the index: their byte ranges, sorted, are joined where they lie close and
-fetched in few large reads.
+"""Web archives (WARC 1.1): writing pages with an index, and reading records by byte range.
+
+Every record is a gzip member of its own, as web archives have it, so each can be read
+alone. The index comes first: while a task writes an archive it notes each record's
+offset, length, URL and digest, and only archives that the stored index names count.
+A task that is run again writes a new file, so a lost executor leaves nothing half done.
+Records are read through the index: their byte ranges, sorted, are joined where they lie
+close and fetched in few large reads.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
+import gzip
 import hashlib
+import uuid
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.shipping import ship_by_value
 
-END = "\r\n\r\n"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 READ_BYTES = 4 << 20
 NEAR_BYTES = 64 << 10
-RECORDS_PER_FILE = 20_000
+REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+INDEX = "file string, offset long, length long, url string, digest string, record_type string, id long, refers_to long"
 
 
-def base32_sha1(text: Column) -> Column:
-    """SHA-1 of a text's UTF-8 bytes in base 32, as archives write it."""
-    digest, out = F.sha1(text.cast("binary")), []
-    for i in range(8):  # 5 hex digits are 4 digits of base 32
-        value = F.conv(F.substring(digest, 5 * i + 1, 5), 16, 10).cast("int")
-        out += [F.substring(F.lit(BASE32), F.shiftright(value, 15 - 5 * k).bitwiseAND(31) + 1, F.lit(1)) for k in range(4)]
-    return F.concat(*out)
+def _place(uri: str):
+    if uri.startswith("file:/") and not uri.startswith("file://"):
+        uri = "file://" + uri[5:]
+    return pyarrow.fs.FileSystem.from_uri(uri)
+
+
+def base32_sha1(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def record_bytes(page_id: int | None, url: str, payload: bytes, digest: str, first: int | None, written: str) -> bytes:
+    """One WARC record: a response, or a revisit that refers to page ``first`` and holds no payload."""
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    fields = {"WARC-Type": "response" if first is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id}>",
+              "WARC-Target-URI": url, "WARC-Date": written, "WARC-Payload-Digest": f"sha1:{digest}",
+              "Content-Type": "application/http; msgtype=response"}
+    if first is None:
+        block += payload
+    else:
+        fields |= {"WARC-Profile": REVISIT, "WARC-Refers-To": f"<urn:page:{first}>"}
+    fields["Content-Length"] = len(block)
+    head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items())
+    return head.encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def _write(folder: str):
+    def run(batches):
+        written, out, at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), None, 0
+        name = f"{folder}/{uuid.uuid4().hex}.warc.gz"
+        try:
+            for batch in batches:
+                rows = []
+                for page_id, url, html, first in zip(*(batch[c].to_pylist() for c in ("id", "url", "html", "first"))):
+                    if out is None:
+                        fs, path = _place(name)
+                        out = fs.open_output_stream(path, compression=None)
+                    payload = html.encode()
+                    digest = base32_sha1(payload)
+                    member = gzip.compress(record_bytes(page_id, url, payload, digest, first, written), 6)
+                    out.write(member)
+                    rows.append((name, at, len(member), url, digest, "response" if first is None else "revisit", page_id, first))
+                    at += len(member)
+                columns = list(zip(*rows)) or [[]] * 8
+                kinds = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [f.split()[0] for f in INDEX.split(", ")])
+        finally:
+            if out is not None:
+                out.close()
+    return run
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                   *, revisit_bytes: int = 0) -> None:
-    """Write one record per page to archive files in the new folder ``path``.
+                   *, revisit_bytes: int = 0) -> DataFrame:
+    """Write one record per page to archives in the new folder ``path``; return their index, stored there too.
 
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one with the
     smallest id is stored; the others become revisit records that refer to it. A null
-    page is an empty payload, a null or unprintable URL is written as far as it can be.
+    page is an empty payload, a null URL an empty one; white space in URLs is escaped.
+    The folder must be one that all executors reach.
     """
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(url_col).cast("string"), F.lit("")).alias("url"),
+    rows = pages.select(F.col(id_col).cast("long").alias("id"),
+                        F.regexp_replace(F.coalesce(F.col(url_col).cast("string"), F.lit("")), r"[\x00-\x20\x7F]+", "%20").alias("url"),
                         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
-    rows = rows.select("id", F.regexp_replace("url", r"[\x00-\x20\x7F]+", "%20").alias("url"), "html",
-                       F.sha1(F.col("html").cast("binary")).alias("hex"), F.octet_length("html").alias("size"))
-    first = (rows.where(F.col("size") >= revisit_bytes).groupBy("hex")
+    rows = rows.withColumn("hex", F.sha1(F.col("html").cast("binary")))
+    first = (rows.where(F.octet_length("html") >= revisit_bytes).groupBy("hex")
              .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("hex", "first"))
-    rows = rows.join(first.hint("merge"), "hex", "left").withColumn("again", F.coalesce(F.col("id") != F.col("first"), F.lit(False)))
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit(END))
-    block = F.concat(http, F.when(F.col("again"), F.lit("")).otherwise(F.col("html")))
-    refers = F.when(F.col("again"), F.concat(
-        F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:"),
-        F.col("first").cast("string"), F.lit(">\r\n"))).otherwise(F.lit(""))
-    record = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: "), F.when(F.col("again"), "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">\r\nWARC-Target-URI: "), F.col("url"),
-        F.date_format(F.current_timestamp(), "'\r\nWARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z\r\n'"), refers,
-        F.lit("WARC-Payload-Digest: sha1:"), base32_sha1(F.col("html")),
-        F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("block").cast("string"), F.lit(END),
-        F.col("block"))
-    (rows.withColumn("block", block).select(record.alias("value")).write.option("lineSep", END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
-
-
-def _open(uri: str):
-    fs, path = pyarrow.fs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if not uri.startswith("file://") else uri)
-    return fs.open_input_file(path)
-
-
-def _fields(head: bytes) -> dict[str, str]:
-    pairs = (line.partition(b":") for line in head.split(b"\r\n")[1:])
-    return {k.strip().lower().decode(): v.strip().decode() for k, _, v in pairs}
-
-
-INDEX = "file string, offset long, length long, url string, digest string, record_type string, id long, refers_to long"
-
-
-class _Heads:
-    """Reads record headers at rising offsets of a file through one buffer."""
-
-    def __init__(self, source):
-        self.source, self.size, self.start, self.held = source, source.size(), 0, b""
-
-    def at(self, offset: int) -> bytes:
-        wanted = 1 << 16
-        while (end := self.held.find(b"\r\n\r\n", offset - self.start)) < 0:
-            if self.start == offset and len(self.held) == self.size - offset:
-                raise ValueError(f"no record at byte {offset}")
-            self.start, self.held = offset, self.source.read_at(min(wanted, self.size - offset), offset)
-            wanted *= 2
-        return self.held[offset - self.start: end]
-
-
-def _index(batches):
-    number = lambda urn: int(x) if (x := urn.strip("<>").rpartition(":")[2]) else None
-    for batch in batches:
-        for uri in batch["path"].to_pylist():
-            rows, at = [], 0
-            with _open(uri) as source:
-                heads = _Heads(source)
-                while at < heads.size:
-                    raw = heads.at(at)
-                    head = _fields(raw)
-                    length = len(raw) + 4 + int(head["content-length"])
-                    rows.append((uri, at, length, head.get("warc-target-uri", ""), head["warc-payload-digest"].partition(":")[2],
-                                 head["warc-type"], number(head["warc-record-id"]), number(head.get("warc-refers-to", ""))))
-                    at += length + 4
-            columns = list(zip(*rows)) or [[]] * 8
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [f.split()[0] for f in INDEX.split(", ")])
-
-
-def index_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives in ``path``: where it lies, its URL, digest, type and page ids."""
-    files = spark.read.format("binaryFile").load(path).select("path")
-    return files.repartition("path").mapInArrow(_index, INDEX)
+    # Copies grow with the pages, so they are never broadcast, whatever their number today.
+    rows = rows.join(first.hint("merge"), "hex", "left").select(
+        "id", "url", "html", F.when(F.col("id") != F.col("first"), F.col("first")).alias("first"))
+    fs, folder = _place(f"{path}/archives")
+    fs.create_dir(folder)
+    rows.mapInArrow(_write(f"{path}/archives"), INDEX).write.parquet(f"{path}/index")
+    return pages.sparkSession.read.parquet(f"{path}/index")
 
 
-def _payload(record: bytes) -> bytes:
-    return record.split(b"\r\n\r\n", 2)[2]
+def _payload(member: bytes) -> bytes:
+    return gzip.decompress(member).split(b"\r\n\r\n", 2)[2][:-4]
 
 
 def _read(batches):
     def fetch(uri, rows):
-        with _open(uri) as source:
+        fs, path = _place(uri)
+        with fs.open_input_file(path) as source:
             at = 0
             while at < len(rows):
                 begin, stop = rows[at][0], at + 1
@@ -138,7 +123,7 @@ def _read(batches):
                 bodies = [_payload(held[o - begin: o - begin + n]) for o, n, _ in rows[at:stop]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[2] for r in rows[at:stop]], pa.int64()), pa.array(bodies, pa.binary()),
-                     pa.array([base64.b32encode(hashlib.sha1(x).digest()).decode() for x in bodies])], ["id", "payload", "digest"])
+                     pa.array([base32_sha1(x) for x in bodies])], ["id", "payload", "digest"])
                 at = stop
 
     for batch in batches:

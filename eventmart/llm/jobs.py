@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm.archives import index_archives, read_records, write_archives
+from eventmart.llm.archives import read_records, write_archives
 from eventmart.llm.decontaminate import find_leaks
 from eventmart.llm.extract import extract_text
 from eventmart.llm.language import identify, train
@@ -17,7 +17,7 @@ from eventmart.llm.near_dup import near_duplicates
 from eventmart.llm.substrings import remove_repeats
 from eventmart.llm.tokens import decode_tokens, encode_texts, read_ranks
 from eventmart.llm.vectors import near_vectors
-from eventmart.session import materialize, new_run_dir
+from eventmart.session import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,9 +49,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives, read them back through their index, and list what each record holds."""
-    path = new_run_dir(spark, "archives")
-    write_archives(_table(spark, folder, "pages"), path)
-    index = materialize(index_archives(spark, path), "archive-index")
+    index = write_archives(_table(spark, folder, "pages"), new_run_dir(spark, "archives"))
     read = read_records(index).select(F.col("id").alias("holder"), F.octet_length("payload").cast("long").alias("payload_bytes"),
                                       F.col("digest").alias("payload_digest"))
     held = index.select(F.col("id").alias("page_id"), F.coalesce("refers_to", "id").alias("holder"), "record_type", "refers_to")

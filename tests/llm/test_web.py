@@ -3,7 +3,7 @@
 import base64
 import hashlib
 
-from eventmart.llm.archives import index_archives, read_records, write_archives
+from eventmart.llm.archives import read_records, write_archives
 from eventmart.llm.extract import extract_text, main_text
 
 PAGES = "page_id long, url string, html string, id string"
@@ -27,9 +27,7 @@ def test_article_without_its_surroundings(spark):
 def test_archives_round_trip(spark, tmp_path):
     pages = ["<p>é\r\n\r\nWARC/1.1\r\n</p>", "", None, "same", "same", "x" * 200_000, "same", "\r\n\r\n"]
     rows = [(i, None if i == 1 else f"http://a/{i} b\n", x, None) for i, x in enumerate(pages)]
-    path = str(tmp_path / "archives")
-    write_archives(spark.createDataFrame(rows, PAGES), path)
-    index = index_archives(spark, path)
+    index = write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path / "web"))
     listed = {r["id"]: r for r in index.collect()}
     read = {r["id"]: r for r in read_records(index).collect()}
     for i, page in enumerate(pages):
