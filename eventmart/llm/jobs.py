@@ -88,7 +88,8 @@ def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents are or name."""
-    return find_licenses(_table(spark, folder, "documents"), known_licenses(spark)).withColumnRenamed("id", "doc_id")
+    known = F.broadcast(known_licenses(spark))  # a few thousand digests of fixed texts, whatever the documents
+    return find_licenses(_table(spark, folder, "documents"), known).withColumnRenamed("id", "doc_id")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
