@@ -28,13 +28,13 @@ def _masked(tokens: Column) -> Column:
 
 def _leaf(line: Column) -> Column:
     """The tree leaf of a line as a hash: number of tokens and leading tokens. Null for blank lines."""
-    count = F.length(line) - F.length(F.translate(line, " ", ""))
+    count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
     lead = _masked(F.split(F.substring_index(line, " ", LEADING_TOKENS), " "))
     return F.when(line != "", F.xxhash64(count, lead))
 
 
 def _clean(text: Column) -> Column:
-    return F.transform(F.split(text, "\n"), lambda x: F.trim(F.translate(x, "\t\r\f\v", "    ")))
+    return F.transform(F.split(F.regexp_replace(text, r"[\t\r\f\x0B]", " "), "\n"), lambda x: F.trim(x))
 
 
 def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_documents: int = 10,
