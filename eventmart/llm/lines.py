@@ -65,11 +65,13 @@ def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                                        lambda x: x["token"]).alias("template"))
     same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda x: x))
     fixed = F.size(F.filter("template", lambda x: x != FIELD))
-    templates = templates.where(fixed * 2 >= F.size("template"))  # rows of numbers are no template
+    # Stored, since Spark splits a busy leaf's lines only if the other side of the join isn't aggregated in the same stage.
+    templates = materialize(templates.where(fixed * 2 >= F.size("template")), "templates")  # rows of numbers are no template
     agreeing = lines.join(templates, "leaf").where(same >= agreement * F.size("tokens")).select("leaf", "id", "at", "template")
     agreeing = materialize(agreeing, "template-lines")
     counted = (agreeing.select("leaf", "id").distinct().groupBy("leaf").agg(F.count("*").alias("documents"))
                .where(F.col("documents") >= min_documents))
+    counted = materialize(counted, "template-documents")
     return agreeing.join(counted, "leaf").select("id", "at", F.concat_ws(" ", "template").alias("template"), "documents")
 
 
@@ -84,6 +86,7 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     found = line_templates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, min_documents=min_documents, agreement=agreement)
     gone = found.groupBy(F.col("id").alias("_id")).agg(F.collect_set("at").alias("_gone"))
+    gone = gone.hint("merge")  # it grows with the documents, so it is never broadcast, whatever its size today
     left = F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_gone", i))
     return (docs.join(gone, F.col(id_col) == F.col("_id"), "left")
             .withColumn("dropped_lines", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")))
