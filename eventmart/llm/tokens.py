@@ -4,13 +4,14 @@ A piece of text is encoded with a segment tree over its byte positions. Each lea
 the rank of the pair that starts there, so the root is the leftmost pair of smallest
 rank; a merge changes three leaves. A piece of n bytes takes n log n steps, also when it
 is one endless run of letters. Short pieces, nearly all of them, go through their trees
-side by side in numpy. Runs of text seen before come from a cache of bounded size.
+side by side in numpy. Pieces seen before come from a cache of bounded size.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from eventmart.functions.shipping import ship_by_value
 from eventmart.llm.arrays import worker_state
 
-CACHE_PIECES = 1_200_000
+CACHE_PIECES = 600_000
+GROUP_CHARS = 1 << 21
 SHORT = 64
 ROWS = 1000
 _NONE = 1 << 62
@@ -140,15 +142,14 @@ def merge_short(pieces: list[bytes], ranks: dict[bytes, int], pairs: Pairs) -> l
 class Encoder:
     """Encodes texts; no token of the split pattern may run on from a visible character into white space."""
 
-    _crowded = re.compile(r"\s |[\x1c-\x1f\x85]")
+    _edge = re.compile(r"\S ")
 
     def __init__(self, pattern: str, ranks: dict[bytes, int]):
         self.pattern, self.ranks, self.pairs = regex.compile(pattern), ranks, Pairs(ranks)
-        self.runs: dict[str, bytes] = {}  # after a space
         self.pieces: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
-        new = [(x, x.encode()) for x in pieces - self.pieces.keys()]
+        new = [(x, x.encode()) for x in pieces if x not in self.pieces]
         short = [x for x in new if len(x[1]) <= SHORT and x[1] not in self.ranks]
         for piece, raw in new:
             if raw in self.ranks or len(raw) > SHORT:
@@ -164,21 +165,35 @@ class Encoder:
                 self.pieces[piece] = ids
             at = end
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as int32 bytes."""
-        if len(self.runs) + len(self.pieces) > CACHE_PIECES:
-            self.runs.clear()
+    def _stretches(self, text: str) -> Iterator[str]:
+        """Cut a long text where a space follows a visible character, which no piece spans."""
+        at = 0
+        while edge := self._edge.search(text, at + GROUP_CHARS):
+            yield text[at: edge.start() + 1]
+            at = edge.start() + 1
+        yield text[at:]
+
+    def _encode_group(self, group: list[tuple[int, str]], out: list[list[bytes]]) -> None:
+        if len(self.pieces) > CACHE_PIECES:
             self.pieces.clear()
-        # A run of white space is split as a whole, so texts with such runs don't fall apart at spaces.
-        cut = [None if self._crowded.search(text) else text.split(" ") for text in texts]
-        heads = [self.pattern.findall(text if own is None else own[0]) for text, own in zip(texts, cut)]
-        new = set().union(*(own[1:] for own in cut if own)) - self.runs.keys()
-        split = {run: self.pattern.findall(" " + run) for run in new}
-        self._learn(set().union(*heads, *split.values()))
-        piece, run = self.pieces.__getitem__, self.runs.__getitem__
-        for name, own in split.items():
-            self.runs[name] = b"".join(map(piece, own))
-        return [b"".join(map(piece, head)) + b"".join(map(run, own[1:] if own else ())) for head, own in zip(heads, cut)]
+        split = [self.pattern.findall(stretch) for _, stretch in group]
+        self._learn(set().union(*split))
+        for (i, _), own in zip(group, split):
+            out[i].append(b"".join(map(self.pieces.__getitem__, own)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as int32 bytes. About GROUP_CHARS characters are split at a time."""
+        out: list[list[bytes]] = [[] for _ in texts]
+        group, size = [], 0
+        for i, text in enumerate(texts):
+            for stretch in self._stretches(text):
+                group.append((i, stretch))
+                size += len(stretch)
+                if size >= GROUP_CHARS:
+                    self._encode_group(group, out)
+                    group, size = [], 0
+        self._encode_group(group, out)
+        return [b"".join(x) for x in out]
 
 
 def _encode(pattern: str, ranks: dict[bytes, int]):

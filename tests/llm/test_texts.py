@@ -6,13 +6,14 @@ import random
 import numpy as np
 import pytest
 
+from eventmart.llm import tokens
 from eventmart.llm.decontaminate import find_leaks
 from eventmart.llm.jobs import SPLIT_PATTERN, vocabulary
 from eventmart.llm.language import identify, train
 from eventmart.llm.licenses import find_licenses, known_licenses
 from eventmart.llm.lines import drop_template_lines
 from eventmart.llm.substrings import remove_repeats
-from eventmart.llm.tokens import decode_tokens, encode_texts, merge_piece
+from eventmart.llm.tokens import Encoder, decode_tokens, encode_texts, merge_piece
 
 DOCS = "doc_id long, text string, tokens string, id string"
 
@@ -126,3 +127,15 @@ def test_tokens_equal_the_usual_library(spark):
         assert r["tokens"] == usual.encode_ordinary(text) and bytes(r["decoded"]) == text.encode()
     assert np.array_equal(merge_piece(b" unhappyish", ranks), usual.encode_ordinary(" unhappyish"))
     assert decode_tokens(encode_texts(docs.limit(0), ranks, SPLIT_PATTERN), ranks).count() == 0
+
+
+def test_long_texts_are_cut_between_pieces(monkeypatch):
+    tiktoken = pytest.importorskip("tiktoken")
+    ranks = vocabulary()
+    usual = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    monkeypatch.setattr(tokens, "GROUP_CHARS", 40)
+    rng = random.Random(4)
+    parts = [" ", "  ", " \n", "\x85", "\x1c", "\u3000", "the", "don't", "é", "12", "!", "中"]
+    texts = ["".join(rng.choice(parts) for _ in range(n)) for n in (0, 1, 30, 400, 2000)]
+    found = Encoder(SPLIT_PATTERN, ranks).encode(texts)
+    assert [np.frombuffer(x, np.int32).tolist() for x in found] == [usual.encode_ordinary(x) for x in texts]
