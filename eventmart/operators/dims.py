@@ -134,6 +134,10 @@ def _dim(dims: DataFrame, name: str, cols: dict[str, str]) -> DataFrame:
                     *[F.col("data")[c].alias(a) for c, a in cols.items()])
 
 
+SKU_DIMS = ("dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_category3", "dim_base_category2",
+            "dim_base_category1")
+
+
 def sku_hierarchy(dims: DataFrame) -> DataFrame:
     """One row per SKU with product, brand and three category levels.
 

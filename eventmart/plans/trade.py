@@ -126,13 +126,17 @@ def dim_sync(spark, root):
 
 
 def dim_table_view(spark, root, sink_table: str = "dim_base_province"):
+    """One dimension table; only the source tables that its rules ever named are decoded and merged."""
     feed = rule_feed(spark, root)
-    return dims.table_view(dims.sync_dims(clean_changes(spark, root), feed), sink_table,
+    versions = R.rule_versions(feed.filter(F.col("kind") == "dim")).filter(F.col("sink_table") == sink_table)
+    sources = tuple(r[0] for r in versions.select("source_table").distinct().collect())
+    routed = dims.route_to_dims(clean_changes(spark, root, tables=sources), feed)
+    return dims.table_view(dims.merge_routed(routed.filter(F.col("sink_table") == sink_table), feed), sink_table,
                            dims.dim_columns(feed, sink_table))
 
 
 def sku_hierarchy(spark, root):
-    return dims.sku_hierarchy(dim_tables(spark, root))
+    return dims.sku_hierarchy(dim_tables(spark, root, sinks=dims.SKU_DIMS))
 
 
 def dwd_base_db(spark, root):
@@ -211,7 +215,7 @@ def dws_register(spark, root):
 def _sku(spark, root, window):
     stored = stored_changes(spark, root)
     lines = facts.order_details(business_changes(spark, root, stored))
-    return summaries.sku_summary(lines, dims.sku_hierarchy(dim_tables(spark, root, stored=stored)), window)
+    return summaries.sku_summary(lines, dims.sku_hierarchy(dim_tables(spark, root, stored=stored, sinks=dims.SKU_DIMS)), window)
 
 
 def _province(spark, root, window):

@@ -42,7 +42,7 @@ def distinct_records(df: DataFrame, keys=("seq",)) -> DataFrame:
     """One row per record: copies of a delivery share ``seq`` and are identical.
 
     Run this after projecting to the needed columns, so the shuffle carries as
-    little as possible; it is a hash aggregate with map-side combine.
+    little as possible; copies are already combined before it.
     """
     return df.dropDuplicates(list(keys))
 
