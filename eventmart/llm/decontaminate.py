@@ -1,11 +1,10 @@
 """Training documents that hold test items, also edited or paraphrased ones.
 
-1. Every run of SEED_WORDS words of a test item is a seed; one pass over the documents
-   counts how many hold each seed. An item is searched by the rarer half of its seeds, so
-   phrases of everyday language start no search and an item that was copied often is
-   still found: its copies raise all its seeds alike.
-2. Where a document holds such a seed, Smith-Waterman alignment of the words around it
-   with the item scores the best matching passage.
+1. Every run of SEED_WORDS words of a test item is a seed. All of them start a search,
+   since an edited copy may have kept any of them, also just the common ones.
+2. Where a document holds a seed, Smith-Waterman alignment of the words around it with the
+   item scores the best matching passage. Most phrases of everyday language need none: a
+   passage that lacks too many of the item's words can't reach the score.
 
 Items are taken in blocks of bounded size, each against all documents.
 """
@@ -76,22 +75,6 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best[0] / (MATCH * max(1, len(item))), best[1], best[2]
 
 
-def _count_seeds(seeds: Seeds):
-    def run(batches):
-        total = np.zeros(len(seeds.hashes), np.int64)
-        for batch in batches:
-            for _, data, offsets in text_chunks(batch["text"]):
-                start, end, first = word_spans(data, offsets)
-                at, seed = seeds.find(window_hashes(word_hashes(data, start, end, True), SEED_WORDS))
-                text = np.searchsorted(first, at, "right")
-                inside = at + SEED_WORDS <= first[np.minimum(text, len(first) - 1)]
-                pairs = np.unique(text[inside] * len(total) + seed[inside])
-                total += np.bincount(pairs % max(1, len(total)), minlength=len(total))
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["seed", "documents"])
-    return run
-
-
 def _search(items: list[tuple[int, np.ndarray]], seeds: Seeds, owners: list[list[tuple[int, int]]], least: float):
     def run(batches):
         for batch in batches:
@@ -108,17 +91,20 @@ def _search(items: list[tuple[int, np.ndarray]], seeds: Seeds, owners: list[list
                             spans.setdefault((t, item), []).append(p - offset)
                 for (t, item), begins in spans.items():
                     item_id, wanted = items[item]
-                    best, slack, lo = None, len(wanted) // 2 + 1, 0
+                    best, slack, lo = (0, 0, 0), len(wanted) // 2 + 1, 0
+                    begins.sort()
                     while lo < len(begins):  # seeds that start one passage are aligned together
                         hi = lo + 1
                         while hi < len(begins) and begins[hi] - begins[hi - 1] <= slack:
                             hi += 1
                         a = max(first[t], begins[lo] - slack)
                         b = min(first[t + 1], begins[hi - 1] + len(wanted) + slack)
+                        lo = hi
+                        if np.isin(wanted, words[a:b]).mean() < least:
+                            continue
                         score, x, y = align(wanted, words[a:b])
-                        if best is None or score > best[0]:
+                        if score > best[0]:
                             best = score, int(a - first[t] + x), int(a - first[t] + y)
-                        lo = hi
                     if best[0] >= least:
                         out.append((ids[row + t].as_py(), item_id, *best))
             columns = list(zip(*out)) or [[]] * 5
@@ -138,8 +124,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     Returns id, item_id, score (1 for a word-for-word copy) and the passage as words
     [start_word, end_word) of the document. Letters A-Z count as a-z. Null and blank
     texts hold and are nothing; items with fewer than SEED_WORDS words are too short to be
-    told from chance and never match. Repeated documents and items each give their own
-    rows. No documents or no items give an empty result.
+    told from chance and never match, and a copy must have kept one run of SEED_WORDS words
+    of its item. Repeated documents and items each give their own rows. No documents or no
+    items give an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     wanted = items.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
@@ -158,22 +145,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
 
 def _block_leaks(texts: DataFrame, items: list[tuple[int, np.ndarray]], least: float) -> DataFrame:
-    grams = [seeds_of(words) for _, words in items]
-    every = Seeds(np.concatenate([*grams, np.zeros(0, np.uint64)]))
-    counted = (texts.select("text").mapInArrow(_count_seeds(every), "seed long, documents long")
-               .groupBy("seed").agg(F.sum("documents")))
-    documents = np.zeros(len(every.hashes), np.int64)
-    for seed, n in counted.collect():  # at most one row per seed of this block
-        documents[seed] = n
-    chosen: dict[int, list[tuple[int, int]]] = {}
-    for i, own in enumerate(grams):
-        if len(own):
-            counts = documents[np.searchsorted(every.hashes, own)]
-            for offset in np.flatnonzero(counts <= np.sort(counts)[(len(own) - 1) // 2]).tolist():
-                chosen.setdefault(int(own[offset]), []).append((i, offset))
-    rare = Seeds(np.array(list(chosen), np.uint64))
-    owners = [chosen[int(h)] for h in rare.hashes]
-    return texts.mapInArrow(_search(items, rare, owners, least), FOUND)
+    owners: dict[int, list[tuple[int, int]]] = {}
+    for i, (_, words) in enumerate(items):
+        for offset, seed in enumerate(seeds_of(words).tolist()):
+            owners.setdefault(seed, []).append((i, offset))
+    seeds = Seeds(np.array(list(owners), np.uint64))
+    return texts.mapInArrow(_search(items, seeds, [owners[h] for h in seeds.hashes.tolist()], least), FOUND)
 
 
 ship_by_value(__name__)

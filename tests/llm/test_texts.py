@@ -65,6 +65,17 @@ def test_leaks_also_when_edited(spark):
     assert find_leaks(frame(spark, []), table).count() == 0
 
 
+def test_leaks_with_most_word_runs_broken(spark):
+    rng = random.Random(10)
+    items = [words(rng, 30) for _ in range(2)]
+    fifth = [[f"new{i}" if i % 5 == 4 else w for i, w in enumerate(x)] for x in items]
+    # Only an edited copy of item 0; of item 1 also whole ones, which hold every run that the edit broke.
+    docs = [words(rng, 50) + x + words(rng, 50) for x in (fifth[0], fifth[1], items[1], items[1], items[0][:3])]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = {(r["id"], r["item_id"]) for r in find_leaks(frame(spark, [" ".join(d) for d in docs]), table).collect()}
+    assert got == {(0, 0), (1, 1), (2, 1), (3, 1)}
+
+
 def test_boilerplate_goes_and_copied_documents_stay(spark):
     rng = random.Random(7)
     line = lambda: " ".join(words(rng, 9))
