@@ -7,19 +7,22 @@ leaf's lines share there and is a variable field otherwise; this is the leaf's t
 Lines that agree with it are dropped if the template recurs in enough documents.
 
 Lines also recur because whole documents were copied. Those keep their neighbours, while
-boilerplate stands in ever new surroundings, so a template stays if one line before it
-and one line after it both account for half of its places.
+boilerplate stands in ever new surroundings: on one side of it, no line accounts for half
+of its places. Blank lines don't count as neighbours, and the ends of a text say nothing.
+Lines found so are passed over when the others' neighbours are looked up again, until no
+more are found. Boilerplate of several lines thus goes from its edges inwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.session import materialize
 
 LEADING_TOKENS = 4
 FIELD = "<*>"
+TEXT_END = 0
 
 
 def _masked(tokens: Column) -> Column:
@@ -37,24 +40,43 @@ def _clean(text: Column) -> Column:
     return F.transform(F.split(F.regexp_replace(text, r"[\t\r\f\x0B]", " "), "\n"), lambda x: F.trim(x))
 
 
+def _moving_leaves(placed: DataFrame, min_places: int) -> DataFrame:
+    """The leaves of ``placed`` (row, at, leaf, before, behind) that stand in ever new surroundings, as a stored table."""
+    moving, known = materialize(placed.select("leaf").limit(0), "leaves"), 0
+    while True:
+        marked = placed.join(moving.withColumn("gone", F.lit(True)), "leaf", "left").withColumn("gone", F.col("gone").isNotNull())
+
+        for side, step in (("before", 1), ("behind", -1)):
+            # Past lines that are gone, the neighbour is that of the last of them.
+            order = Window.partitionBy("row").orderBy(F.col("at") * step)
+            hidden = F.coalesce((F.lag("at").over(order) == F.col("at") - step) & F.lag("gone").over(order), F.lit(False))
+            marked = (marked.withColumn(side, F.when(~hidden, F.col(side)))
+                      .withColumn(side, F.last(side, True).over(order.rowsBetween(Window.unboundedPreceding, 0))))
+        sides = (marked.where(~F.col("gone") & ((F.col("before") != TEXT_END) | (F.col("behind") != TEXT_END)))
+                 .select("leaf", F.posexplode(F.array("before", "behind")).alias("side", "near"))
+                 .groupBy("leaf", "side", "near").count())
+        met = F.when(F.col("near") != TEXT_END, F.col("count"))
+        new = (sides.groupBy("leaf", "side").agg(F.sum("count").alias("places"), F.sum(met).alias("met"), F.max(met).alias("top"))
+               .where((F.col("met") >= min_places) & (F.col("met") * 2 >= F.col("places")) & (F.col("top") * 2 < F.col("met"))))
+        moving = materialize(moving.unionAll(new.select("leaf").distinct()), "leaves")
+        if (now := moving.count()) == known:
+            return moving
+        known = now
+
+
 def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_documents: int = 10,
                    agreement: float = 0.7) -> DataFrame:
     """Recurring templates and their places: id, at (0-based line number), template and documents (that hold it)."""
     texts = docs.select(F.col(id_col).alias("id"), _clean(F.col(text_col).cast("string")).alias("lines"))
-    leaves = texts.select("id", F.transform("lines", _leaf).alias("leaves"))
-    near = lambda step: F.coalesce(F.get("leaves", F.col("at") + step), F.lit(0))
-    placed = (leaves.select("id", "leaves", F.posexplode("leaves").alias("at", "leaf")).where("leaf is not null")
-              .select("id", "at", "leaf", near(-1).alias("before"), near(1).alias("behind")))
+    leaves = texts.select("id", F.monotonically_increasing_id().alias("row"),
+                          F.filter(F.transform("lines", _leaf), lambda x: x.isNotNull()).alias("leaves"))
+    near = lambda step: F.coalesce(F.get("leaves", F.col("at") + step), F.lit(TEXT_END))
+    placed = (leaves.select("id", "row", "leaves", F.posexplode("leaves").alias("at", "leaf"))
+              .select("id", "row", "at", "leaf", near(-1).alias("before"), near(1).alias("behind")))
     placed = materialize(placed, "lines")
     busy = (placed.select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
-
-    def main_share(side: str) -> DataFrame:
-        return (placed.groupBy("leaf", side).count().groupBy("leaf")
-                .agg((F.max("count") / F.sum("count")).alias(f"share_{side}")))
-
-    moving = (busy.join(main_share("before"), "leaf").join(main_share("behind"), "leaf")
-              .where(F.least("share_before", "share_behind") < 0.5).select("leaf"))
-    moving = materialize(moving, "leaves")
+    busy = materialize(busy, "busy-leaves")
+    moving = _moving_leaves(materialize(placed.join(busy, "leaf").drop("id"), "busy-lines"), min_documents)
 
     lines = texts.select("id", F.posexplode("lines").alias("at", "line")).withColumn("leaf", _leaf(F.col("line")))
     lines = materialize(lines.join(moving, "leaf").select("id", "at", "leaf", _masked(F.split("line", " ")).alias("tokens")), "leaf-lines")

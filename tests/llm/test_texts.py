@@ -89,6 +89,24 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert drop_template_lines(frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("block", ["Read on\nAll news of today", "Home\nAbout us here\nWrite to us", "\nShare this page\n"])
+@pytest.mark.parametrize("at_end", [True, False])
+def test_boilerplate_of_several_lines_goes(spark, block, at_end):
+    rng = random.Random(11)
+    own = lambda: "\n".join(" ".join(words(rng, 9)) for _ in range(2))
+    copied = own() + "\n" + own()
+    parts = [(own(), "" if at_end else "\n" + own()) for _ in range(15)]
+    # Copies of one document, each with another line changed, keep their text.
+    near = [copied.split("\n") for _ in range(12)]
+    for i, lines in enumerate(near):
+        lines[i % 4] = " ".join(words(rng, 9))
+    texts = [f"{a}\n{block}{b}" for a, b in parts] + ["\n".join(x) for x in near]
+    got = {r["doc_id"]: r["text"] for r in drop_template_lines(frame(spark, texts), min_documents=8).collect()}
+    blank = "\n" * (2 if block.startswith("\n") else 0)
+    assert [got[i] for i in range(15)] == [a + blank + b for a, b in parts]
+    assert [got[15 + i] for i in range(12)] == texts[15:]
+
+
 def test_licenses_by_meaning(spark):
     from eventmart.llm.licenses import TEXTS
     mit = "MIT Licence\n\nCopyright (c) 2020 Made Up\n\n" + TEXTS["MIT"][0].replace("license", "licence").upper()
