@@ -22,7 +22,8 @@ from eventmart.llm.arrays import text_chunks
 from eventmart.session import materialize
 
 BUCKETS = 1 << 16
-TRAINING_ROWS = 8000
+# Each language trains on this many texts at least, or all it has, and on about twice as many at most.
+TRAINING_ROWS = 2000
 DECLARED_RIGHT = 0.9
 SUFFIX_RIGHT = 0.8
 HOST_WEIGHT = 20.0
@@ -64,13 +65,24 @@ def _count_runs(languages: list[str]):
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
-          *, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
-    """Log frequency of each run of bytes per language, from ``rows`` labelled texts drawn by a hash of their id."""
-    named = labelled.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
-    drawn = named.select(F.col(id_col).alias("id")).orderBy(F.xxhash64("id"), "id").limit(rows)
-    texts = named.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(language_col).alias("language"))
-    texts = materialize(texts.join(F.broadcast(drawn), "id", "left_semi"), "training-texts")
-    languages = sorted(r[0] for r in texts.select("language").distinct().collect())
+          *, rows_per_language: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
+    """Log frequency of each run of bytes per language, from labelled texts drawn by a hash.
+
+    Every language that labels a text is known. Each halving of the hash range halves a
+    language's texts; it is halved as long as ``rows_per_language`` are left.
+    """
+    texts = (labelled.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
+             .select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(language_col).alias("language"))
+             .withColumn("halvings", 64 - F.length(F.bin(F.xxhash64("id", "text")))))
+    left: dict[str, int] = {}
+    least: dict[str, int] = {}
+    for language, halvings, n in sorted(texts.groupBy("language", "halvings").count().collect(), reverse=True):  # 65 rows a language at most
+        if left.get(language, 0) < rows_per_language:
+            left[language] = left.get(language, 0) + n
+            least[language] = halvings
+    drawn = labelled.sparkSession.createDataFrame(list(least.items()), "language string, least int")
+    texts = materialize(texts.join(F.broadcast(drawn), "language").where("halvings >= least").select("text", "language"), "training-texts")
+    languages = sorted(least)
     counts = np.full((len(languages), BUCKETS), 0.5)
     counted = texts.mapInArrow(_count_runs(languages), "language long, run long, n long").groupBy("language", "run").agg(F.sum("n"))
     for language, run, n in counted.collect():  # one row per language and bucket at most

@@ -134,9 +134,21 @@ def test_language_evidence_is_fused(spark):
     assert [got[i]["accepted"] for i in (100, 102, 104)] == [True, False, False]
 
 
+def test_rare_languages_are_known(spark):
+    # Made-up languages with letters of their own; one labels 3 of 9,003 texts.
+    rng = random.Random(12)
+    say = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(60))
+    rows = [(i, say("abcdefgh"), "de") for i in range(9000)] + [(9000 + i, say("qrst"), "fr") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train(docs)
+    assert set(model) == {"de", "fr"}
+    assert [r["language"] for r in identify(docs.where("doc_id >= 9000"), model).collect()] == ["fr"] * 3
+    assert train(docs.limit(0)) == {}
+
+
 def test_held_out_language_accuracy(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("lang is not null")
-    found = identify(docs, train(docs, rows=300)).withColumnRenamed("id", "doc_id").join(docs, "doc_id")
+    found = identify(docs, train(docs, rows_per_language=38)).withColumnRenamed("id", "doc_id").join(docs, "doc_id")
     right, total = found.where("language = lang").count(), found.count()
     assert right >= 0.97 * total
 
