@@ -2,12 +2,14 @@
 
 A text is reduced to what carries its meaning: lower case, one spelling, no punctuation
 and no copyright lines. Its digest is looked up among those of known licences. That is
-done for whole documents and for each of their sentences, so that a notice within other
-text is found too.
+done for whole documents and for each of their lines and sentences, also wrapped ones, so
+that a notice within other text is found too. The folder license_texts holds full texts.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,41 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 # Licence id and its full texts, with and without their title.
 TEXTS = {"MIT": [_MIT, "MIT License\n\n" + _MIT], "ISC": [_ISC, "ISC License\n\n" + _ISC]}
 
+# What the headers of source files say, by licence.
+_GNU = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+        "as published by the Free Software Foundation{} {}version {} of the License{}")
+_APACHE = 'Licensed under the Apache License, Version 2.0 (the "License")'
+HEADERS = {
+    "Apache-2.0": [_APACHE, _APACHE + "; you may not use this file except in compliance with the License."],
+    # Sentences end after a full stop and a space, so also before the number of this version.
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v."],
+} | {
+    name: [_GNU.format(what, ";", kind, end, either, version, later)
+           for what in ("program", "library", "software", "file") for end in (";", ", ")
+           for either, later in (("either ", ", or (at your option) any later version."), ("", "."))]
+    for name, kind, version in (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"),
+                                ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"))
+}
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Full licence texts in their usual forms, each with its licence id."""
+    found = [(text, name) for name, texts in TEXTS.items() for text in texts]
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        text, end = path.read_text("utf-8"), "END OF TERMS AND CONDITIONS"
+        found.append((text, path.stem))
+        if end in text:  # what follows tells how to apply the licence
+            found += [(text.split(end)[0], path.stem), (text.split(end)[0] + end, path.stem)]
+        if path.stem == "BSD-3-Clause":
+            usual = (text.replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", "COPYRIGHT HOLDER OR")
+                     .replace("the University nor", "the copyright holder nor"))
+            short = usual[:usual.index("3. Neither")] + usual[usual.index("THIS SOFTWARE"):]
+            for form, name in ((usual, "BSD-3-Clause"), (short, "BSD-2-Clause")):
+                bare = form.replace("\n1. ", "\n").replace("\n2. ", "\n").replace("\n3. ", "\n")
+                found += [(title + x, name) for x in (form, bare) for title in ("", name.replace("-", " ") + " License\n\n")]
+    return found
+
+
 # Spellings that mean the same: British and American forms, and forms of the copyright holder.
 SPELLINGS = {"licence": "license", "sublicence": "sublicense", "organisation": "organization", "judgement": "judgment",
              "merchantibility": "merchantability", "copyright owner": "copyright holder", "non infringement": "noninfringement",
@@ -72,7 +109,7 @@ def canonical(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Digests of known licence texts and notices: digest, license."""
-    rows = [(text, name) for name, texts in TEXTS.items() for text in texts]
+    rows = full_texts() + [(text, name) for name, texts in HEADERS.items() for text in texts]
     for name, calls in NAMES.items():
         rows += [(f"SPDX-License-Identifier: {name}", name), (f"License: {name}", name)]
         rows += [(f"{s}{v}{j}{call}", name) for call in calls for s in SUBJECTS for v in VERBS for j in JOINTS]
@@ -81,7 +118,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document and licence: id, license, whole_text (the document is nothing else) and notices (sentences that name it).
+    """One row per document and licence: id, license, whole_text (the document is nothing else) and notices (lines and sentences that name it).
 
     ``known`` (digest, license) may be any size; Spark decides how to join it. Null texts
     have no licence. Rows that share an id are one document; rows with a null id are one too.
@@ -89,6 +126,8 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     whole = texts.select("id", F.lit(True).alias("whole"), F.col("text").alias("part"))
     parts = texts.select("id", F.lit(False).alias("whole"), F.explode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("part"))
-    digests = whole.unionAll(parts).withColumn("part", canonical(F.col("part"))).where("part != ''")
+    sentences = texts.select("id", F.lit(False).alias("whole"), F.explode(F.split("text", r"(?<=[.!?])\s+|\n\s*\n")).alias("part"))
+    wrapped = sentences.where(F.col("part").rlike(r"[\p{L}\p{N}][^\n]*\n"))  # the others are lines already
+    digests = whole.unionAll(parts).unionAll(wrapped).withColumn("part", canonical(F.col("part"))).where("part != ''")
     return (digests.select("id", "whole", F.md5("part").alias("digest")).join(known, "digest").groupBy("id", "license")
             .agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("notices")))

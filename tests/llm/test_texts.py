@@ -116,6 +116,25 @@ def test_licenses_by_meaning(spark):
     assert got == {(0, "MIT"): True, (1, "MIT"): False, (2, "Apache-2.0"): True}
 
 
+def test_full_licenses_and_file_headers(spark):
+    from pathlib import Path
+
+    from eventmart.llm import licenses
+    full = {p.stem: p.read_text() for p in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    assert {"Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"} <= set(full)
+    headers = {
+        "Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file',
+        "GPL-3.0": "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public"
+                   " License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n */\nx = 1",
+        "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy",
+        "MIT": "Some words. Released under\nthe MIT License. More",
+    }
+    texts = [*full.values(), *headers.values()]
+    rows = find_licenses(frame(spark, texts), known_licenses(spark)).collect()
+    assert {(r["id"], r["license"]) for r in rows if r["whole_text"]} == set(enumerate(full))
+    assert {(r["id"] - len(full), r["license"]) for r in rows if r["id"] >= len(full)} == set(enumerate(headers))
+
+
 def test_language_evidence_is_fused(spark):
     # Made-up languages with letters of their own.
     rng = random.Random(8)
