@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,13 @@ from eventmart.llm.language import identify, train
 from eventmart.llm.licenses import find_licenses, known_licenses
 from eventmart.llm.lines import drop_template_lines
 from eventmart.llm.near_dup import near_duplicates
+from eventmart.llm.secret_scan import find_secrets
 from eventmart.llm.substrings import remove_repeats
 from eventmart.llm.tokens import decode_tokens, encode_texts, read_ranks
+from eventmart.llm.vector_codes import encode_vectors, train_codebooks
 from eventmart.llm.vectors import near_vectors
-from eventmart.session import new_run_dir
+from eventmart.operators.joins import broadcast_if_small
+from eventmart.session import materialize, new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +100,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, from its text, its declared language and its source."""
     docs = _table(spark, folder, "documents")
     return identify(docs, train(docs), declared=F.col("lang"), address=F.col("source")).withColumnRenamed("id", "doc_id")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every sound embedding, its error, its label's summed error and a digest of the trained entries."""
+    vectors = _table(spark, folder, "embeddings")
+    books = train_codebooks(vectors, parts=8, entries=16, rounds=6)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    codes = materialize(encode_vectors(vectors, books).withColumn("label", F.struct("label")), "vector-codes")  # null labels are equal
+    labels = broadcast_if_small(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return codes.join(labels, "label").select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+# The rules whose spans have a digest of their own.
+BASE_KINDS = ("assign", "access", "hex")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: counts by kind, a digest of the most common kinds' spans, and all spans."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("id").alias("doc_id"), *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
