@@ -127,7 +127,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     whole = texts.select("id", F.lit(True).alias("whole"), F.col("text").alias("part"))
     parts = texts.select("id", F.lit(False).alias("whole"), F.explode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("part"))
     sentences = texts.select("id", F.lit(False).alias("whole"), F.explode(F.split("text", r"(?<=[.!?])\s+|\n\s*\n")).alias("part"))
-    wrapped = sentences.where(F.col("part").rlike(r"[\p{L}\p{N}][^\n]*\n"))  # the others are lines already
+    wrapped = sentences.where(F.col("part").rlike(r"\A[^\p{L}\p{N}]*+[\p{L}\p{N}][^\n]*+\n"))  # the others are lines already
     digests = whole.unionAll(parts).unionAll(wrapped).withColumn("part", canonical(F.col("part"))).where("part != ''")
     return (digests.select("id", "whole", F.md5("part").alias("digest")).join(known, "digest").groupBy("id", "license")
             .agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("notices")))
