@@ -189,7 +189,7 @@ def code_versions(clean_dim_changes: DataFrame, table: str = "base_dic", key: st
     upto = Window.partitionBy("code", "_era").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
     c = c.withColumn("name", F.last("val", ignorenulls=True).over(upto))
     c = c.withColumn("valid_to", F.lead("ts").over(w))
-    return c.filter(F.col("type") != "delete").select("code", "name", F.col("ts").alias("valid_from"), "valid_to")
+    return c.filter(~F.col("type").eqNullSafe("delete")).select("code", "name", F.col("ts").alias("valid_from"), "valid_to")
 
 
 def lookup_code_as_of(rows: DataFrame, code_col: str, ts_col: str, versions: DataFrame, name_col: str,

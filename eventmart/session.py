@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 # Settings every job relies on: one session time zone (timestamps are instants,
 # business dates are computed explicitly at UTC+8), adaptive execution with
 # skew-join splitting, and Arrow for the few pandas steps.
@@ -17,8 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE[0]: STATE_STORE[1],
     # Commit state by appending change logs instead of uploading a snapshot per batch.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",

@@ -17,16 +17,24 @@ from eventmart.functions.time import business_date, from_epoch_millis, parse_bus
 from eventmart.functions.values import MONEY_SUM, to_epoch
 from eventmart.operators import changes as C
 from eventmart.operators import facts, logs
+from eventmart.session import STATE_STORE
 from eventmart.streaming import state as S
 
 WINDOW = "10 seconds"
-COPY_DELAY = "10 minutes"   # copies of a delivery share seq and arrival time
 
 
 def distinct_deliveries(records: DataFrame) -> DataFrame:
-    """Drop repeated deliveries (same seq); state lives for ``COPY_DELAY`` of arrival time."""
-    return (records.withWatermark("arrival_ts", COPY_DELAY)
-            .dropDuplicatesWithinWatermark(["seq"]))
+    """Drop repeated deliveries (same seq), however late they come; no record is dropped for lateness.
+
+    The state holds ranges of seen numbers, about one for each 65,536 records, spread over
+    many keys so that the newest records don't meet in one task.
+    """
+    records.sparkSession.conf.set(*STATE_STORE)  # the only store that holds this kind of state
+    rows = records.select("seq", F.unix_micros("arrival_ts").alias("us"), "value",
+                          F.floor(F.col("seq") / S.BLOCK).alias("block"), (F.col("seq") % S.LANES).alias("lane"))
+    once = rows.groupBy("block", "lane").transformWithStateInPandas(
+        S.FirstDeliveries(), "seq bigint, us bigint, value string", "append", "none")
+    return once.select("seq", F.timestamp_micros("us").alias("arrival_ts"), "value")
 
 
 def kept_logs_stream(records: DataFrame, dedup: bool = True) -> DataFrame:
@@ -151,8 +159,13 @@ def changes_stream(records: DataFrame, topic: str) -> DataFrame:
     return C.keep_clean(env.filter(F.col("reason").isNull()))
 
 
+def cart_adds_stream(records: DataFrame) -> DataFrame:
+    """Cart-add facts of a change stream (same rules as batch)."""
+    return facts.cart_adds(changes_stream(records, "db_changes"))
+
+
 def cart_uu_stream(records: DataFrame, delay: str = "5 seconds") -> DataFrame:
-    adds = facts.cart_adds(changes_stream(records, "db_changes")).filter(F.col("user_id").isNotNull())
+    adds = cart_adds_stream(records).filter(F.col("user_id").isNotNull())
     firsts = _stateful(adds.select("seq", "user_id", "ts"), ["user_id"], S.daily_first,
                        "seq bigint, user_id bigint, ts timestamp", S.DAY_STATE).withWatermark("ts", delay)
     agg = firsts.groupBy(F.window("ts", WINDOW)).agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
