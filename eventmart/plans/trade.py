@@ -48,6 +48,7 @@ def business_changes(spark, root, stored: DataFrame | None = None) -> DataFrame:
 
 
 ORDER_TABLES = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
+PAYMENT_TABLES = (*ORDER_TABLES, "payment_info", "base_dic")
 
 
 def table_changes(spark, root, table: str) -> DataFrame:
@@ -65,6 +66,12 @@ def rule_feed(spark, root) -> DataFrame:
     return R.rule_changes(read_topic(spark, root, "rule_changes"))
 
 
+def dim_sources(feed: DataFrame, sinks: tuple[str, ...]) -> tuple[str, ...]:
+    """The source tables that any rule ever named for dimensions ``sinks`` (a few names)."""
+    named = feed.filter((F.col("kind") == "dim") & F.col("sink_table").isin(*sinks))
+    return tuple(r[0] for r in named.select("source_table").distinct().collect())
+
+
 def dim_tables(spark, root, store: bool = True, stored: DataFrame | None = None,
                sinks: tuple[str, ...] = ()) -> DataFrame:
     """Current dimension tables, of ``sinks`` only if given.
@@ -128,9 +135,7 @@ def dim_sync(spark, root):
 def dim_table_view(spark, root, sink_table: str = "dim_base_province"):
     """One dimension table; only the source tables that its rules ever named are decoded and merged."""
     feed = rule_feed(spark, root)
-    versions = R.rule_versions(feed.filter(F.col("kind") == "dim")).filter(F.col("sink_table") == sink_table)
-    sources = tuple(r[0] for r in versions.select("source_table").distinct().collect())
-    routed = dims.route_to_dims(clean_changes(spark, root, tables=sources), feed)
+    routed = dims.route_to_dims(clean_changes(spark, root, tables=dim_sources(feed, (sink_table,))), feed)
     return dims.table_view(dims.merge_routed(routed.filter(F.col("sink_table") == sink_table), feed), sink_table,
                            dims.dim_columns(feed, sink_table))
 
@@ -144,7 +149,7 @@ def dwd_base_db(spark, root):
 
 
 def dwd_comment(spark, root):
-    stored = stored_changes(spark, root)
+    stored = stored_changes(spark, root, tables=("comment_info", "base_dic"))
     return facts.comments(business_changes(spark, root, stored), dictionary(spark, root, stored))
 
 
@@ -170,7 +175,7 @@ def payment_success_changes(spark, root):
 
 
 def dwd_pay_success(spark, root, lower_s: int = -5, upper_s: int = 900):
-    stored = stored_changes(spark, root)
+    stored = stored_changes(spark, root, tables=PAYMENT_TABLES)
     ch = business_changes(spark, root, stored)
     return facts.paid_lines(facts.payment_successes(ch), facts.order_details(ch), dictionary(spark, root, stored),
                             lower_s, upper_s)
@@ -212,14 +217,19 @@ def dws_register(spark, root):
     return summaries.count_summary(registrations(spark, root), "register_ct", TEN_SECONDS)
 
 
+def _sales_changes(spark, root, sinks):
+    """Stored changes of the tables that make order lines and dimensions ``sinks``."""
+    return stored_changes(spark, root, tables=(*ORDER_TABLES, *dim_sources(rule_feed(spark, root), sinks)))
+
+
 def _sku(spark, root, window):
-    stored = stored_changes(spark, root)
+    stored = _sales_changes(spark, root, dims.SKU_DIMS)
     lines = facts.order_details(business_changes(spark, root, stored))
     return summaries.sku_summary(lines, dims.sku_hierarchy(dim_tables(spark, root, stored=stored, sinks=dims.SKU_DIMS)), window)
 
 
 def _province(spark, root, window):
-    stored = stored_changes(spark, root)
+    stored = _sales_changes(spark, root, ("dim_base_province",))
     lines = facts.order_details(business_changes(spark, root, stored))
     return summaries.province_summary(lines, dims.provinces(dim_tables(spark, root, stored=stored, sinks=("dim_base_province",))), window)
 
