@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from eventmart.functions.shipping import ship_by_value
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
