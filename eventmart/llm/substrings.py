@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.shipping import ship_by_value
 from eventmart.llm.arrays import text_chunks, window_hashes, word_hashes, word_spans
+from eventmart.session import materialize
 
 ANCHOR_WORDS = 4
 
@@ -104,12 +105,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     a null id stay whole. Other columns are not read; an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    texts = texts.withColumn("row_key", F.xxhash64("id", "text"))
+    texts = texts.withColumn("row_key", F.hash("text"))  # tells rows that share an id apart
     anchors = texts.where("id is not null").select("id", "text").mapInArrow(_anchors(window), "anchor long, id long")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
-    met = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    met = materialize(anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
     # Used twice and made twice: that costs less than storing a row for every window.
-    windows = texts.join(met, "id").mapInArrow(_windows(window), "hash long, id long, row_key long, start int")
+    windows = texts.join(met, "id").mapInArrow(_windows(window), "hash long, id long, row_key int, start int")
     holders = windows.groupBy("hash").agg(F.min("id").alias("holder"), F.max("id").alias("last")).where("holder < last")
     repeats = (windows.join(holders.select("hash", "holder"), "hash").where("id > holder")
                .groupBy("id", "row_key").agg(F.collect_set("start").alias("starts")))
