@@ -17,6 +17,7 @@ from eventmart.functions.time import business_date, from_epoch_millis, parse_bus
 from eventmart.functions.values import MONEY_SUM, to_epoch
 from eventmart.operators import changes as C
 from eventmart.operators import facts, logs
+from eventmart.operators.dims import lookup_code_as_of
 from eventmart.session import STATE_STORE
 from eventmart.streaming import state as S
 
@@ -198,14 +199,15 @@ def run(result: DataFrame, sink: str, checkpoint: str, partition_by: str | None
     return q
 
 
-def run_upserts(result: DataFrame, changelog: str, checkpoint: str):
+def run_upserts(result: DataFrame, changelog: str, checkpoint: str, finish=lambda batch: batch):
     """Append each micro-batch to a change log, one folder per batch id.
 
+    ``finish(batch)`` can add what must be looked up when the batch runs, such as names.
     Re-running a batch after a restart rewrites only that batch's folder, so the
     merge is idempotent; readers take the latest version per key (``latest_per_key``).
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changelog.rstrip('/')}/batch_id={batch_id:012d}")
+        finish(batch).write.mode("overwrite").parquet(f"{changelog.rstrip('/')}/batch_id={batch_id:012d}")
 
     q = (result.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -282,12 +284,14 @@ PAID_COLUMNS = ["id", "order_id", "user_id", "payment_type_code", "payment_type_
                 "split_total_amount", "split_activity_amount", "split_coupon_amount", "ts"]
 
 
-def paid_line_upserts(records: DataFrame, dic_versions: DataFrame, lower_s: int = -5, upper_s: int = 900,
-                      bound_s: int = 5, delay: str = "5 seconds") -> DataFrame:
-    """Successful payments joined to the wide-line stream within the payment window;
-    the type name comes from the code history (a static table) as of the payment."""
-    from eventmart.operators.dims import lookup_code_as_of
+def named_payments(payments: DataFrame, dic_versions: DataFrame) -> DataFrame:
+    """Add the payment type's name as of the payment, for ``run_upserts`` to look up in each batch."""
+    return lookup_code_as_of(payments, "payment_type_code", "ts", dic_versions, "payment_type_name", "left")
 
+
+def paid_line_upserts(records: DataFrame, lower_s: int = -5, upper_s: int = 900, bound_s: int = 5,
+                      delay: str = "5 seconds") -> DataFrame:
+    """Successful payments joined to the wide-line stream within the payment window, without the type's name."""
     m = order_line_matches_stream(records, bound_s, delay)
     lines = m.select(F.col("id").alias("line_id"), F.col("order_id").alias("l_order_id"),
                      F.col("ts").alias("l_ts"), F.col("_order").alias("l_order"),
@@ -299,10 +303,9 @@ def paid_line_upserts(records: DataFrame, dic_versions: DataFrame, lower_s: int
     cond = F.expr(f"p_order_id = l_order_id AND ts BETWEEN l_ts + INTERVAL {lower_s} SECONDS "
                   f"AND l_ts + INTERVAL {upper_s} SECONDS")
     j = pays.join(lines, cond, "inner").drop("l_ts")
-    j = lookup_code_as_of(j, "payment_type", "ts", dic_versions, "payment_type_name", "left")
     j = j.withColumn("_order", F.struct(F.unix_micros("ts").alias("p_us"), "p_seq", "l_order"))
     return j.select(F.col("line_id").alias("id"), F.col("p_order_id").alias("order_id"), "user_id",
-                    F.col("payment_type").alias("payment_type_code"), "payment_type_name", "callback_time",
+                    F.col("payment_type").alias("payment_type_code"), "callback_time",
                     *[c for c in PAID_COLUMNS[6:] if c != "ts"], "ts", "_order")
 
 
