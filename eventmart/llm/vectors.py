@@ -136,7 +136,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                        & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = materialize(rows.withColumn("vector", F.when(sound, F.col("vector"))), "vectors")
     distinct = materialize(rows.where("vector is not null").groupBy("vector")
-                           .agg(F.coalesce(F.min("id"), F.lit(-1)).alias("id"), F.count("*").alias("n"))
+                           .agg(F.min("id").alias("id"), F.count("*").alias("n"))
                            .withColumn("class", F.xxhash64("vector")), "classes")
     total, size = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not total:
@@ -183,7 +183,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     # Classes go by hash while they meet; their rows' ids name the components.
     links = met.where("b is null").groupBy(F.col("a").alias("class")).agg((F.sum("links") - 1).alias("n_links"))
     groups = connected_components(met.where("b is not null")).withColumnRenamed("id", "class")
-    heads = distinct.where("id >= 0").join(groups, "class").groupBy("component").agg(F.min("id").alias("head"))
+    heads = distinct.where("id is not null").join(groups, "class").groupBy("component").agg(F.min("id").alias("head"))
     named = (distinct.join(links, "class").join(groups.join(heads, "component"), "class", "left")
              .select("vector", "n_links", F.coalesce("head", "id").alias("head")))
     out = rows.join(named, "vector", "left").select(

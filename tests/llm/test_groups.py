@@ -90,3 +90,10 @@ def test_vectors_match_all_pairs(spark):
         i: (int(near[k].sum()) - 1, expected[i]) for k, i in enumerate(ids)}
     assert all((got[i]["n_links"], got[i]["component"], got[i]["kept"]) == (0, i, True) for i, _ in odd)
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>").withColumn("unit", F.lit(1))).count() == 0
+
+
+def test_vectors_with_negative_and_null_ids(spark):
+    rows = [(-5, [1.0, 0.0]), (3, [1.0, 0.1]), (None, [1.0, 0.05]), (-7, [0.0, 1.0]), (None, [-1.0, 0.0])]
+    got = {(r["id"], r["n_links"], r["component"], r["kept"]) for r in
+           near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), least=0.9).collect()}
+    assert got == {(-5, 2, -5, True), (3, 2, -5, False), (None, 2, None, False), (-7, 0, -7, True), (None, 0, None, False)}
