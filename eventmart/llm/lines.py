@@ -103,14 +103,14 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Keeps all rows and columns; only the text changes, and only by whole lines. Blank lines
     stay. Null texts stay null. Rows that share an id count as one document and lose the
-    same lines; rows with a null id lose none. Columns named like those added here are
-    replaced.
+    same lines; rows with a null id lose none. A column named ``dropped_lines`` is replaced.
     """
     found = line_templates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, min_documents=min_documents, agreement=agreement)
-    gone = found.groupBy(F.col("id").alias("_id")).agg(F.collect_set("at").alias("_gone"))
-    gone = gone.hint("merge")  # it grows with the documents, so it is never broadcast, whatever its size today
-    left = F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_gone", i))
-    return (docs.join(gone, F.col(id_col) == F.col("_id"), "left")
-            .withColumn("dropped_lines", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")))
-            .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")))
-            .drop("_id", "_gone"))
+    gone = found.groupBy("id").agg(F.collect_set("at").alias("places"))
+    gone = gone.hint("merge").alias("gone")  # it grows with the documents, so it is never broadcast, whatever its size today
+    text, places = F.col(f"docs.`{text_col}`"), F.col("gone.places")
+    left = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(places, i))
+    kept = F.when(places.isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_col)
+    return (docs.alias("docs").join(gone, F.col(f"docs.`{id_col}`") == F.col("gone.id"), "left")
+            .select(*[kept if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns if c != "dropped_lines"],
+                    F.when(places.isNull(), 0).otherwise(F.size(places)).alias("dropped_lines")))
