@@ -40,6 +40,8 @@ _PARTS = {"ad", "ads", "advert", "advertisement", "advertisements", "adverts", "
           "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
           "popup", "promo", "promotion", "search", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
 _COMMENT = {"comment", "comments", "disqus", "replies", "respond"}
+# Names such as no-sidebar or has-menu tell how the page is laid out.
+_LAYOUT = {"no", "has", "with", "without"}
 _SITE = {"site", "page", "top", "global", "header"}
 
 
@@ -48,18 +50,29 @@ def _part_names(attributes: str) -> set[str]:
     for groups in _NAMES.findall(attributes):
         for name in "".join(groups).lower().split():
             words = set(re.split(r"[-_]+", name))
+            if words & _LAYOUT:
+                continue
             found |= words & (_PARTS | _COMMENT)
             if "header" in words and words <= _SITE:
                 found.add("header")
     return found
 
 
+def _ends(page: str, at: int, name: str, depth: int) -> bool:
+    """Whether the ``depth`` elements ``name`` that are open at ``at`` are closed later."""
+    for tag in re.finditer(rf"<(/?){re.escape(name)}(?=[\s/>])", page[at:], re.I):
+        depth += -1 if tag[1] else 1
+        if not depth:
+            return True
+    return False
+
+
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """The page's lines: text, characters in links, and whether an article or main element holds it."""
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     links = article = in_link = skip_depth = 0
-    skipped, comments = "", False
+    skipped, whole = "", False
     at = 0
 
     def close() -> None:
@@ -95,15 +108,18 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                 if not skip_depth:
                     skipped = ""
                 continue
-            # An article ends a part left open, such as an advert without its end tag.
-            if closing or name not in _ARTICLE or comments:
+            # An article ends a part left open, such as an advert without its end tag; a teaser in a sidebar doesn't.
+            if closing or name not in _ARTICLE or whole:
+                continue
+            if skipped in _ASIDE and _ends(page, at, skipped, skip_depth):
+                whole = True
                 continue
             skipped = ""
         if not closing and name not in _VOID and name not in ("html", "body"):
             parts = _part_names(attributes) if "=" in attributes else set()
             if name in _ASIDE or (parts and (name not in _ARTICLE or parts & _COMMENT)):
                 close()
-                skipped, skip_depth, comments = name, 1, bool(parts & _COMMENT)
+                skipped, skip_depth, whole = name, 1, bool(parts & _COMMENT)
                 continue
         if name in _BLOCKS:
             close()

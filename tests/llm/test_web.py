@@ -24,6 +24,14 @@ def test_article_without_its_surroundings(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_sidebar_teasers_and_layout_names():
+    story = "<article><p>The story.</p></article>"
+    assert main_text(f"<aside><article><p>Teaser</p></article><article>Other</article></aside>{story}") == "The story."
+    assert main_text(f"<aside>Left open {story}") == "The story."
+    assert main_text(f'<div class="content no-sidebar has-menu">{story}</div>') == "The story."
+    assert main_text(f'<div class="left-sidebar">Links</div>{story}') == "The story."
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = ["<p>é\r\n\r\nWARC/1.1\r\n</p>", "", None, "same", "same", "x" * 200_000, "same", "\r\n\r\n"]
     rows = [(i, None if i == 1 else f"http://a/{i} b\n", x, None) for i, x in enumerate(pages)]
