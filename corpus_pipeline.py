@@ -21,8 +21,8 @@ from eventmart.session import materialize
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is not in ``ids`` (id); rows with a null id stay."""
-    ids = ids.select(F.col("id").alias("_id")).distinct().hint("merge")  # they grow with the documents
-    return docs.join(ids, F.col("doc_id") == F.col("_id"), "left_anti")
+    ids = ids.select("id").distinct().hint("merge").alias("gone")  # they grow with the documents
+    return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("gone.id"), "left_anti")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
