@@ -9,6 +9,9 @@ smallest hash. Equal passages choose equal anchors, so
    is looked up, and kept if a document with a smaller id has the same words;
 3. overlapping windows merge into maximal repeats, which are cut out.
 
+Only hashes of windows and document ids travel. Which windows a document must lose depends
+on nothing else, and their places are found again when its text is cut.
+
 The result equals a comparison of all windows with all others.
 """
 
@@ -55,8 +58,7 @@ def _anchors(window: int):
 def _windows(window: int):
     def run(batches):
         for batch in batches:
-            ids = batch["id"].to_numpy()
-            rows, shared = batch["row_key"].to_numpy(), batch["anchors"]
+            ids, shared = batch["id"].to_numpy(), batch["anchors"]
             for row, data, offsets in text_chunks(batch["text"]):
                 begin, end, first = word_spans(data, offsets)
                 words = word_hashes(data, begin, end, False)
@@ -67,9 +69,7 @@ def _windows(window: int):
                     met = np.isin(anchors[lo:hi], shared[row + i].values.to_numpy().view(np.uint64))
                     at = starts[lo:hi][met]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes[at].view(np.int64)), pa.array(np.full(len(at), ids[row + i])),
-                         pa.array(np.full(len(at), rows[row + i])), pa.array((at - first[i]).astype(np.int32))],
-                        ["hash", "id", "row_key", "start"])
+                        [pa.array(hashes[at].view(np.int64)), pa.array(np.full(len(at), ids[row + i]))], ["hash", "id"])
     return run
 
 
@@ -77,20 +77,22 @@ def _cut(window: int):
     def run(batches):
         for batch in batches:
             counts, removed, kept = [], [], []
-            for text, starts in zip(batch["text"], batch["starts"]):
-                words = (text.as_py() or "").encode().split()
-                gone = np.zeros(len(words) + 1, np.int64)
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    np.add.at(gone, at, 1)
-                    np.add.at(gone, at + window, -1)
-                    stay = np.cumsum(gone)[:-1] == 0
-                    left = [words[i] for i in np.flatnonzero(stay)]
-                else:
-                    left = words
-                counts.append(len(words))
-                removed.append(len(words) - len(left))
-                kept.append(b" ".join(left).decode())
+            for row, data, offsets in text_chunks(batch["text"]):
+                begin, end, first = word_spans(data, offsets)
+                hashes = window_hashes(word_hashes(data, begin, end, False), window)
+                for i in range(len(offsets) - 1):
+                    words = left = data[offsets[i]: offsets[i + 1]].tobytes().split()
+                    repeated = batch["hashes"][row + i]
+                    if repeated.is_valid:
+                        own = hashes[first[i]: max(first[i], first[i + 1] - window + 1)]
+                        at = np.flatnonzero(np.isin(own, repeated.values.to_numpy().view(np.uint64)))
+                        gone = np.zeros(len(words) + 1, np.int64)
+                        gone[at] += 1
+                        gone[at + window] -= 1
+                        left = [words[k] for k in np.flatnonzero(np.cumsum(gone)[:-1] == 0)]
+                    counts.append(len(words))
+                    removed.append(len(words) - len(left))
+                    kept.append(b" ".join(left).decode())
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "text"])
     return run
@@ -105,16 +107,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     a null id stay whole. Other columns are not read; an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    texts = texts.withColumn("row_key", F.xxhash64("id", "text"))
-    anchors = texts.where("id is not null").select("id", "text").mapInArrow(_anchors(window), "anchor long, id long")
+    anchors = texts.where("id is not null").mapInArrow(_anchors(window), "anchor long, id long")
+    # Both readers below share one shuffle and one pass over the texts, as long as neither adds a filter of its own.
+    anchors = anchors.where("anchor is not null and id is not null").repartition("anchor")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
     met = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = materialize(
-        texts.join(met, "id").mapInArrow(_windows(window), "hash long, id long, row_key long, start int"), "windows")
+    windows = materialize(texts.join(met, "id").mapInArrow(_windows(window), "hash long, id long"), "windows")
     holders = windows.groupBy("hash").agg(F.min("id").alias("holder"), F.max("id").alias("last")).where("holder < last")
-    repeats = (windows.join(holders.select("hash", "holder"), "hash").where("id > holder")
-               .groupBy("id", "row_key").agg(F.collect_set("start").alias("starts")))
-    return (texts.join(repeats, ["id", "row_key"], "left").select("id", "text", "starts")
+    # Stored, since Spark splits a very common window's rows only if the other side of the join isn't aggregated in the same stage.
+    holders = materialize(holders.select("hash", "holder"), "window-holders")
+    repeats = windows.join(holders, "hash").where("id > holder").groupBy("id").agg(F.collect_set("hash").alias("hashes"))
+    repeats = materialize(repeats, "repeats")  # frees the windows' shuffle before the texts are shuffled
+    return (texts.join(repeats, "id", "left").select("id", "text", "hashes")
             .mapInArrow(_cut(window), "id long, n_words long, n_removed long, text string"))
 
 

@@ -50,6 +50,13 @@ def test_repeats_match_all_windows(spark):
     assert remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_rows_that_share_an_id_are_one_document(spark):
+    a, b = " ".join(f"a{i}" for i in range(12)), " ".join(f"b{i}" for i in range(12))
+    rows = [(1, a), (1, b), (1, a), (2, "x " + b), (3, "y " * 9), (None, a), (-4, a + " z")]
+    got = sorted((r["id"] or 0, r["text"]) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window=8).collect())
+    assert got == sorted([(1, ""), (1, b), (1, ""), (2, "x"), (3, "y " * 8 + "y"), (0, a), (-4, a + " z")])
+
+
 def test_leaks_also_when_edited(spark):
     rng = random.Random(6)
     items = [words(rng, 30) for _ in range(5)]
@@ -87,6 +94,10 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
         assert got[i]["text"] == (f"{kept[0]}\n{kept[2]}" if i < 15 else text)
         assert got[i]["dropped_lines"] == (i < 15)
     assert drop_template_lines(frame(spark, [])).count() == 0
+    clashing = frame(spark, texts).selectExpr("doc_id", "text", "doc_id as _id", "id as places", "tokens as dropped_lines")
+    again = drop_template_lines(clashing)
+    assert again.columns == ["doc_id", "text", "_id", "places", "dropped_lines"]
+    assert {r["_id"]: r["text"] for r in again.collect()} == {i: r["text"] for i, r in got.items()}
 
 
 @pytest.mark.parametrize("block", ["Read on\nAll news of today", "Home\nAbout us here\nWrite to us", "\nShare this page\n"])
