@@ -205,8 +205,12 @@ def dws_cart_uu(spark, root):
 
 
 def registrations(spark, root) -> DataFrame:
+    """Registrations (id, ts) among the routed facts."""
+    return registered(facts.route_facts(parsed_changes(spark, root, ("db_changes",)), rule_feed(spark, root)))
+
+
+def registered(routed: DataFrame) -> DataFrame:
     """Routed registration facts with a parseable creation time as event time."""
-    routed = facts.route_facts(parsed_changes(spark, root, ("db_changes",)), rule_feed(spark, root))
     r = routed.filter(F.col("sink_table") == "dwd_user_register")
     r = r.select(F.col("data")["id"].alias("id"),
                  parse_business_datetime(F.col("data")["create_time"]).alias("ts"))
