@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.functions.time import parse_business_datetime
 from eventmart.functions.values import MONEY, MONEY_SUM, to_long, to_money
 from eventmart.operators import rules as R
 from eventmart.operators.dims import lookup_code_as_of
@@ -49,6 +50,13 @@ def route_facts(changes: DataFrame, rule_feed: DataFrame) -> DataFrame:
                     F.map_filter("data", lambda k, _: F.array_contains(F.col("columns"), k)).alias("data"))
 
 
+def registrations(routed: DataFrame) -> DataFrame:
+    """New accounts among routed facts (seq, id, ts); the event time is the account's creation."""
+    r = routed.filter(F.col("sink_table") == "dwd_user_register").select(
+        "seq", D("id").alias("id"), parse_business_datetime(D("create_time")).alias("ts"))
+    return r.filter(F.col("id").isNotNull() & F.col("ts").isNotNull())
+
+
 def comments(changes: DataFrame, dic_versions: DataFrame) -> DataFrame:
     """Inserted comments with the appraisal name in force at their ts; unknown codes drop."""
     c = changes.filter((F.col("tbl") == "comment_info") & (F.col("type") == "insert"))

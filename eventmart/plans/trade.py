@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions.time import business_date, parse_business_datetime
+from eventmart.functions.time import business_date
 from eventmart.functions.values import MONEY_SUM
 from eventmart.operators import changes as C
 from eventmart.operators import daily, dims, facts, summaries
@@ -205,16 +205,8 @@ def dws_cart_uu(spark, root):
 
 
 def registrations(spark, root) -> DataFrame:
-    """Registrations (id, ts) among the routed facts."""
-    return registered(facts.route_facts(parsed_changes(spark, root, ("db_changes",)), rule_feed(spark, root)))
-
-
-def registered(routed: DataFrame) -> DataFrame:
-    """Routed registration facts with a parseable creation time as event time."""
-    r = routed.filter(F.col("sink_table") == "dwd_user_register")
-    r = r.select(F.col("data")["id"].alias("id"),
-                 parse_business_datetime(F.col("data")["create_time"]).alias("ts"))
-    return r.filter(F.col("id").isNotNull() & F.col("ts").isNotNull())
+    """Registrations (seq, id, ts) among the routed facts."""
+    return facts.registrations(facts.route_facts(parsed_changes(spark, root, ("db_changes",)), rule_feed(spark, root)))
 
 
 def dws_register(spark, root):

@@ -56,7 +56,7 @@ def _trade_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "dwd_comment": facts.comments(business, codes), "dwd_cart_add": adds, "dwd_order_detail": lines, "dwd_pay_success": paid,
         "dwd_trade_order_cancel": orders.order_cancels(business, lines), "dwd_trade_refund": requests,
         "dwd_trade_refund_pay_success": orders.refund_payments(refunds, requests, codes),
-        "dws_register": summaries.count_summary(trade.registered(routed), "register_ct", TEN_SECONDS),
+        "dws_register": summaries.count_summary(facts.registrations(routed), "register_ct", TEN_SECONDS),
         "dws_cart_uu": summaries.count_summary(daily.user_daily_first(adds, "user_id"), "cart_add_uu_ct", TEN_SECONDS),
         "dws_sku_order": summaries.sku_summary(lines, dims.sku_hierarchy(current), TEN_SECONDS),
         "dws_province_order": summaries.province_summary(lines, dims.provinces(current), TEN_SECONDS),

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventmart.functions.time import business_date, from_epoch_millis, parse_business_datetime
+from eventmart.functions.time import business_date, from_epoch_millis
 from eventmart.functions.values import MONEY_SUM, to_epoch
 from eventmart.operators import changes as C
-from eventmart.operators import facts, logs
-from eventmart.operators.dims import lookup_code_as_of
+from eventmart.operators import dims, facts, logs
 from eventmart.session import STATE_STORE
 from eventmart.streaming import state as S
 
@@ -173,14 +172,9 @@ def cart_uu_stream(records: DataFrame, delay: str = "5 seconds") -> DataFrame:
     return _window_labels(agg).select("stt", "edt", "cur_date", "cart_add_uu_ct")
 
 
-def register_stream(records: DataFrame, rule_feed: DataFrame, delay: str = OPEN_WINDOW_DELAY) -> DataFrame:
-    """Registrations routed by the fact rules in force (rules joined as a static table)."""
-    env = C.decode_envelopes(records.withColumn("topic", F.lit("db_changes")))
-    routed = facts.route_facts(env.filter(F.col("reason").isNull()), rule_feed)
-    r = routed.filter(F.col("sink_table") == "dwd_user_register").select(
-        "seq", F.col("data")["id"].alias("id"), parse_business_datetime(F.col("data")["create_time"]).alias("ts"))
-    r = (r.filter(F.col("id").isNotNull() & F.col("ts").isNotNull()).withWatermark("ts", delay)
-         .dropDuplicatesWithinWatermark(["seq"]))
+def register_stream(routed: DataFrame, delay: str = OPEN_WINDOW_DELAY) -> DataFrame:
+    """Registrations per window from a feed of routed facts (see ``tables.FactFeed``), which may repeat rows."""
+    r = facts.registrations(routed).withWatermark("ts", delay).dropDuplicatesWithinWatermark(["seq"])
     agg = r.groupBy(F.window("ts", WINDOW)).agg(F.count(F.lit(1)).alias("register_ct"))
     return _window_labels(agg).select("stt", "edt", "cur_date", "register_ct")
 
@@ -286,7 +280,7 @@ PAID_COLUMNS = ["id", "order_id", "user_id", "payment_type_code", "payment_type_
 
 def named_payments(payments: DataFrame, dic_versions: DataFrame) -> DataFrame:
     """Add the payment type's name as of the payment, for ``run_upserts`` to look up in each batch."""
-    return lookup_code_as_of(payments, "payment_type_code", "ts", dic_versions, "payment_type_name", "left")
+    return dims.lookup_code_as_of(payments, "payment_type_code", "ts", dic_versions, "payment_type_name", "left")
 
 
 def paid_line_upserts(records: DataFrame, lower_s: int = -5, upper_s: int = 900, bound_s: int = 5,
@@ -355,6 +349,18 @@ def run_enriched(result: DataFrame, enrich, sink: str, checkpoint: str, partitio
     return q
 
 
+def run_sku_sales(records: DataFrame, load_dims, sink: str, checkpoint: str):
+    """Append final windows per SKU with the product attributes that ``load_dims()`` gives when they are output."""
+    return run_enriched(sku_amounts_stream(records),
+                        lambda batch: batch.join(dims.sku_hierarchy(load_dims()), "sku_id", "left"), sink, checkpoint)
+
+
+def run_province_sales(records: DataFrame, load_dims, sink: str, checkpoint: str):
+    """Append final windows per province with the name that ``load_dims()`` gives when they are output."""
+    return run_enriched(province_amounts_stream(records),
+                        lambda batch: batch.join(dims.provinces(load_dims()), "province_id", "left"), sink, checkpoint)
+
+
 def land_stream(records: DataFrame) -> DataFrame:
     """A topic's deliveries once each, with the UTC+8 arrival date for partitioning."""
     return distinct_deliveries(records).select(
@@ -366,15 +372,13 @@ def run_dim_sync(dim_records: DataFrame, db_records: DataFrame, load_rules, chan
     tables by the rules as of the change time, re-reading the rule feed per
     batch so new rules apply without a restart; routed rows go to a change log
     (one folder per batch id, rewritten if the batch is replayed)."""
-    from eventmart.operators.dims import route_to_dims
-
     stream = (distinct_deliveries(dim_records).withColumn("topic", F.lit("dim_changes"))
               .unionByName(distinct_deliveries(db_records).withColumn("topic", F.lit("db_changes"))))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         env = C.decode_envelopes(batch)
         clean = C.keep_clean(env.filter(F.col("reason").isNull()))
-        routed = route_to_dims(clean, load_rules())
+        routed = dims.route_to_dims(clean, load_rules())
         routed.write.mode("overwrite").parquet(f"{changelog.rstrip('/')}/batch_id={batch_id:012d}")
 
     q = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

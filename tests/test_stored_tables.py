@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.operators import dims, facts
 from eventmart.plans import trade
 from eventmart.sources.latest import LatestTable
-from eventmart.sources.topics import read_topic
+from eventmart.sources.topics import TOPIC_SCHEMA, read_topic
 from eventmart.streaming import jobs, tables
 from tests.rows import change, topic, with_topic
 
@@ -94,3 +94,37 @@ def test_copies_count_once_however_late(spark, tmp_path):
         jobs.run(jobs.cart_adds_stream(stream), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     seqs = [r[0] for r in spark.read.parquet(str(tmp_path / "out")).select("seq").collect()]
     assert sorted(seqs) == list(range(1, 201)) + [10**15, 10**15 + 1, 10**15 + 2]
+
+
+def test_registrations_count_once_their_rule_is_known(spark, tmp_path):
+    """A batch without a rule, then the rule and a second account, then that batch again."""
+    account = lambda i: change("user_info", "insert", {"id": i, "create_time": f"2024-05-01 08:00:0{i}"}, 1_714_521_600 + i)
+    rule = {"op": "c", "ts_ms": 1_714_521_600_000, "source": {"table": "table_process_dwd"}, "after": {
+        "source_table": "user_info", "source_type": "insert", "sink_table": "dwd_user_register", "sink_columns": "id,create_time"}}
+    job = tables.FactFeed(spark, str(tmp_path / "facts"))
+    job.apply(with_topic(topic(spark, [account(1)]), "db_changes"), 0)
+    assert spark.read.parquet(job.feed).count() == 0
+    second = with_topic(topic(spark, [account(2)], 2), "db_changes").unionByName(with_topic(topic(spark, [rule]), "rule_changes"))
+    job.apply(second, 1)
+    job.apply(second, 1)
+    later = change("user_info", "insert", {"id": 3, "create_time": "2024-05-02 08:00:00"}, 1_714_608_000)
+    job.apply(with_topic(topic(spark, [later], 3), "db_changes"), 2)
+    feed = spark.readStream.schema(job.feed_schema).parquet(job.feed)
+    jobs.run(jobs.register_stream(feed), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert [r["register_ct"] for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [2]
+
+
+def test_sales_take_the_names_of_the_moment(spark, tmp_path):
+    """A province is renamed between two runs of the job."""
+    def order(i, ts):
+        return [change("order_info", "insert", {"id": i, "user_id": 1, "province_id": 7}, ts),
+                change("order_detail", "insert", {"id": i, "order_id": i, "sku_id": 1, "order_price": 5, "sku_num": 1,
+                                                  "split_total_amount": 5}, ts)]
+    source, start, name = str(tmp_path / "topic"), 1_714_521_600, None
+    named = lambda: spark.createDataFrame([("dim_base_province", "7", {"name": name})], "sink_table string, row_key string, data map<string,string>")
+    for run, name in enumerate(("old", "new")):
+        values = order(2 * run + 1, start + 1000 * run) + order(2 * run + 2, start + 1000 * run + 500)
+        topic(spark, values, 4 * run + 1).coalesce(1).write.mode("append").parquet(source)
+        jobs.run_province_sales(spark.readStream.schema(TOPIC_SCHEMA).parquet(source), named, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    found = spark.read.parquet(str(tmp_path / "out")).orderBy("stt").collect()
+    assert [(r["province_name"], r["order_count"]) for r in found] == [("old", 1), ("new", 1), ("new", 1)]
