@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.time import business_date
 from eventmart.functions.values import MONEY_SUM
 from eventmart.operators import changes as C
-from eventmart.operators import daily, dims, facts, summaries
+from eventmart.operators import daily, dims, facts, history, summaries
 from eventmart.operators import rules as R
 from eventmart.operators.windows import DAY, TEN_SECONDS
 from eventmart.session import materialize
@@ -128,6 +128,11 @@ def dim_upsert(spark, root):
     return m.select("tbl", "row_key", "data")
 
 
+def dim_history(spark, root):
+    """Every version of every reference row, stored once as a table."""
+    return materialize(history.row_history(history.typed_changes(change_records(spark, root, ("dim_changes",)))), "dim_history")
+
+
 def dim_sync(spark, root):
     return dim_tables(spark, root, store=False)
 
