@@ -15,6 +15,7 @@ from eventmart.llm.language import identify, train
 from eventmart.llm.licenses import find_licenses, known_licenses
 from eventmart.llm.lines import drop_template_lines
 from eventmart.llm.near_dup import near_duplicates
+from eventmart.llm.page_language import page_languages
 from eventmart.llm.secret_scan import find_secrets
 from eventmart.llm.substrings import remove_repeats
 from eventmart.llm.tokens import decode_tokens, encode_texts, read_ranks
@@ -102,6 +103,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify(docs, train(docs), declared=F.col("lang"), address=F.col("source")).withColumnRenamed("id", "doc_id")
 
 
+def web_page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every crawled page."""
+    return page_languages(_table(spark, folder, "web_pages")).toDF("page_id", "lang")
+
+
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The code of every sound embedding, its error, its label's summed error and a digest of the trained entries."""
     vectors = _table(spark, folder, "embeddings")
