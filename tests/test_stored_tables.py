@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.operators import dims, facts
 from eventmart.plans import trade
 from eventmart.sources.latest import LatestTable
-from eventmart.sources.topics import TOPIC_SCHEMA, read_topic
+from eventmart.sources.topics import TOPIC_SCHEMA, publish_range, read_topic, seq_ranges
 from eventmart.streaming import jobs, tables
 from tests.rows import change, topic, with_topic
 
@@ -96,6 +96,29 @@ def test_copies_count_once_however_late(spark, tmp_path):
     assert sorted(seqs) == list(range(1, 201)) + [10**15, 10**15 + 1, 10**15 + 2]
 
 
+def test_the_copy_filter_calls_no_python_per_record(spark, tmp_path, capsys):
+    """Numbers may all lie far apart, so no group of records can be relied on."""
+    topic(spark, ["{}"]).write.parquet(str(tmp_path / "topic"))
+    jobs.distinct_deliveries(spark.readStream.schema(TOPIC_SCHEMA).parquet(str(tmp_path / "topic"))).explain()
+    plan = capsys.readouterr().out
+    assert "Deduplicate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_a_replayed_range_is_spread_over_files_and_keeps_every_record(spark, tmp_path):
+    records = spark.range(0, 300_000).selectExpr("id * 134217728 as seq", "timestamp_seconds(id) as arrival_ts", "sha2(string(id), 512) as value")
+    ranges, target = seq_ranges(records, 3), str(tmp_path / "topic")
+    assert len(ranges) == 3
+    seen = 0
+    for start, stop in ranges:
+        publish_range(records, target, start, stop)
+        now = spark.read.parquet(target)
+        assert len(now.inputFiles()) > 1
+        assert now.agg(F.max("seq")).first()[0] == (now.count() - 1) * 134217728
+        assert now.count() - seen > 90_000
+        seen = now.count()
+    assert seen == 300_000
+
+
 def test_registrations_count_once_their_rule_is_known(spark, tmp_path):
     """A batch without a rule, then the rule and a second account, then that batch again."""
     account = lambda i: change("user_info", "insert", {"id": i, "create_time": f"2024-05-01 08:00:0{i}"}, 1_714_521_600 + i)
