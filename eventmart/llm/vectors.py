@@ -2,8 +2,9 @@
 
 Vectors at a cosine of at least c lie within epsilon = sqrt(2 - 2c) of each other once
 scaled to length 1. They are sorted by their cells in a grid of width epsilon over the
-leading principal dimensions, and the sequence is cut into blocks. Pairs of blocks whose
-extents lie further apart than epsilon never meet. The others are halved again and again,
+leading principal dimensions, and the sequence is stored in blocks, a file each. Pairs of
+blocks whose extents lie further apart than epsilon never meet. For the others a task reads
+both files, so no vector is sent or stored once per pair. They are halved again and again,
 with the same test for each pair of intervals, and what remains is compared exactly.
 Equal vectors are one from the start and count as often as they occur.
 """
@@ -14,11 +15,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.shipping import ship_by_value
-from eventmart.llm.arrays import whole_groups
 from eventmart.llm.components import connected_components
 from eventmart.llm.near_dup import spanning_links
 from eventmart.session import materialize
@@ -27,6 +29,7 @@ GRID_DIMENSIONS = 8
 FIT_ROWS = 20_000
 BLOCK_ROWS = 2048
 LEAF_ROWS = 256
+TASK_PAIRS = 32
 
 
 def principal_axes(rows: np.ndarray, count: int) -> np.ndarray:
@@ -68,13 +71,24 @@ def _apart(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.sqrt((gap * gap).sum()))
 
 
+def _block(uri: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, counts and unit vectors of a stored block, in its order."""
+    fs, path = pyarrow.fs.FileSystem.from_uri(uri)
+    with fs.open_input_file(path) as source:
+        table = pyarrow.parquet.read_table(source, columns=["id", "n", "unit"])
+    ids = table["id"].to_numpy()
+    return ids, table["n"].to_numpy(), np.frombuffer(b"".join(table["unit"].to_pylist())).reshape(len(ids), -1)
+
+
 def _compare(axes: np.ndarray, least: float, epsilon: float):
     def run(batches):
-        for table, bounds in whole_groups(batches, "cell"):
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                part = table.slice(lo, hi - lo)
-                ids, counts, block = (part[c].to_numpy() for c in ("id", "n", "block"))
-                unit = np.frombuffer(b"".join(part["unit"].to_pylist())).reshape(len(ids), -1)
+        name = own = None
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                if a != name:  # pairs come sorted by their first block
+                    name, own = a, _block(a)
+                ids, counts, unit = own if a == b else map(np.concatenate, zip(own, _block(b)))
+                middle = 0 if a == b else len(own[0])
                 spot, links = unit @ axes, np.zeros(len(ids), np.int64)
                 out_a, out_b = [], []
 
@@ -102,14 +116,13 @@ def _compare(axes: np.ndarray, least: float, epsilon: float):
                         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
                         square = np.zeros((len(rows) + len(columns),) * 2, bool)
                         square[: len(rows), len(rows):] = near[np.ix_(rows, columns)]
-                        near, own = square | square.T, np.concatenate([ids[a:b][rows], ids[c:d][columns]])
+                        near, names = square | square.T, np.concatenate([ids[a:b][rows], ids[c:d][columns]])
                     else:
-                        own = ids[a:b]
+                        names = ids[a:b]
                     x, y = spanning_links(near)
-                    out_a.extend(own[x].tolist())
-                    out_b.extend(own[y].tolist())
+                    out_a.extend(names[x].tolist())
+                    out_b.extend(names[y].tolist())
 
-                middle = int(np.searchsorted(block, block[-1]))
                 join(0, len(ids), 0, len(ids)) if not middle else join(0, middle, middle, len(ids))
                 met = np.flatnonzero(links)
                 yield pa.RecordBatch.from_arrays(
@@ -152,18 +165,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
               .mapInArrow(_place(axes, epsilon), "id long, n long, cells array<int>, spot array<double>, unit binary"))
     parts = max(1, math.ceil(total / BLOCK_ROWS))
     ordered = placed.repartitionByRange(parts, *cells, "id").sortWithinPartitions(*cells, "id")
-    ordered = materialize(ordered.drop("cells").withColumn("at", F.monotonically_increasing_id()), "grid-order")
-
-    # The place in the whole sequence: rows of earlier partitions plus the place in the own one.
-    part = F.shiftright("at", 33)
-    before, offsets = 0, []
-    for p, n in sorted(ordered.groupBy(part.alias("p")).count().collect()):  # a row per block at most
-        offsets.append((p, before))
-        before += n
-    offsets = F.broadcast(vectors.sparkSession.createDataFrame(offsets, "p long, before long"))
-    ordered = (ordered.join(offsets, part == F.col("p"))
-               .withColumn("rank", F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1))
-               .withColumn("block", F.floor(F.col("rank") / BLOCK_ROWS)))
+    ordered = materialize(ordered.drop("cells"), "grid-order").withColumn("block", F.input_file_name())
 
     extents = ordered.groupBy("block").agg(*[f(F.col("spot")[i]).alias(f"{f.__name__}{i}") for i in range(width) for f in (F.min, F.max)])
     extents = materialize(extents, "extents")
@@ -174,9 +176,10 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                for i in range(width)), F.lit(0.0))
     pairs = reach.alias("x").join(wide.alias("y"), "cell").where(gap <= epsilon ** 2)
     pairs = pairs.select(F.least("x.block", "y.block").alias("a"), F.greatest("x.block", "y.block").alias("b")).distinct()
-    cells_of = pairs.select(F.xxhash64("a", "b").alias("cell"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    met = (ordered.join(cells_of, "block").select("cell", "block", "rank", "id", "n", "unit")
-           .repartition("cell").sortWithinPartitions("cell", "rank")
+    pairs = materialize(pairs, "block-pairs")
+    count = pairs.count()
+    tasks = max(math.ceil(count / TASK_PAIRS), min(count, 2 * vectors.sparkSession.sparkContext.defaultParallelism))
+    met = (pairs.repartitionByRange(tasks, "a", "b").sortWithinPartitions("a", "b")
            .mapInArrow(_compare(axes, least, epsilon), "a long, b long, links long"))
     met = materialize(met, "near-vectors")
 

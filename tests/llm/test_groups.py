@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.llm import near_dup
 from eventmart.llm.components import connected_components
 from eventmart.llm.near_dup import near_duplicates
+from eventmart.llm import vectors
 from eventmart.llm.vectors import near_vectors
 
 
@@ -92,6 +93,25 @@ def test_vectors_match_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>").withColumn("unit", F.lit(1))).count() == 0
 
 
+def test_vectors_do_not_travel_once_per_pair_of_blocks(spark, monkeypatch, capsys):
+    store = vectors.materialize
+
+    def noted(df, name):
+        if name == "near-vectors":
+            df.explain()
+        return store(df, name)
+
+    monkeypatch.setattr(vectors, "materialize", noted)
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 25)
+    points = np.random.default_rng(5).normal(size=(100, 3))
+    got = {r["id"]: r["n_links"] for r in near_vectors(
+        spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")).collect()}
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "unit" not in plan
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert got == {i: int(n) - 1 for i, n in enumerate((unit @ unit.T >= 0.9).sum(axis=1))}
+
+
 def test_vectors_with_negative_and_null_ids(spark):
     rows = [(-5, [1.0, 0.0]), (3, [1.0, 0.1]), (None, [1.0, 0.05]), (-7, [0.0, 1.0]), (None, [-1.0, 0.0])]
     got = {(r["id"], r["n_links"], r["component"], r["kept"]) for r in
