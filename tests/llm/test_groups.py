@@ -5,10 +5,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventmart.llm import near_dup
+from eventmart.llm import near_dup, vectors
 from eventmart.llm.components import connected_components
 from eventmart.llm.near_dup import near_duplicates
-from eventmart.llm import vectors
 from eventmart.llm.vectors import near_vectors
 
 
