@@ -30,6 +30,7 @@ from eventmart.session import materialize
 BANDS, BAND_ROWS, SKETCH_BITS = 32, 4, 512
 SAMPLES = BANDS * BAND_ROWS
 BLOCK_ROWS = 256
+TEXT_ROWS = 512  # texts hashed at once: the arrays made for them take about 10 KB each
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, (2, SAMPLES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MERGE = np.random.default_rng(13).integers(0, 2**63, BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,12 +67,18 @@ def most_differing_bits(similarity: float) -> int:
     return int(SKETCH_BITS * (1 - (1 - 2 / SKETCH_BITS) ** flips) / 2) + 1
 
 
+def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXT_ROWS):
+            yield batch.slice(at, TEXT_ROWS)
+
+
 FEATURES = "id long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
 
 
 def _features(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_at_a_time(batches):
             n = batch.num_rows
             counts, marks = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
             samples = np.zeros((n, SAMPLES), np.uint32)
@@ -91,7 +98,7 @@ def _features(size: int):
 
 def _sets(size: int):
     def run(batches):
-        for batch in batches:
+        for batch in _few_at_a_time(batches):
             sets = [x.tobytes() for x in shingle_sets(batch["text"], size)]
             yield pa.RecordBatch.from_arrays([batch["family"], batch["id"], pa.array(sets, pa.binary())],
                                              ["family", "id", "members"])

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventmart.llm import near_dup, vectors
@@ -116,3 +117,10 @@ def test_vectors_with_negative_and_null_ids(spark):
     got = {(r["id"], r["n_links"], r["component"], r["kept"]) for r in
            near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), least=0.9).collect()}
     assert got == {(-5, 2, -5, True), (3, 2, -5, False), (None, 2, None, False), (-7, 0, -7, True), (None, 0, None, False)}
+
+
+def test_texts_are_hashed_few_at_a_time():
+    texts = pa.RecordBatch.from_pydict({"id": list(range(1300)), "text": [f"made up words {i}" for i in range(1300)]})
+    found = list(near_dup._features(2)(iter([texts])))
+    assert max(b.num_rows for b in found) <= 512
+    assert [i for b in found for i in b["id"].to_pylist()] == list(range(1300))
