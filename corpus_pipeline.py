@@ -15,7 +15,7 @@ from eventmart.llm.jobs import SPLIT_PATTERN, vocabulary
 from eventmart.llm.language import identify, train
 from eventmart.llm.lines import drop_template_lines
 from eventmart.llm.near_dup import near_duplicates
-from eventmart.llm.tokens import decode_tokens, encode_texts
+from eventmart.llm.tokens import encode_and_decode
 from eventmart.session import materialize
 
 
@@ -49,8 +49,7 @@ def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    ranks = vocabulary()
-    return decode_tokens(encode_texts(docs, ranks, SPLIT_PATTERN), ranks).select(
+    return encode_and_decode(docs, vocabulary(), SPLIT_PATTERN).select(
         F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"), "tokens",
         F.col("decoded").cast("string").alias("text"))
 

@@ -18,7 +18,7 @@ from eventmart.llm.near_dup import near_duplicates
 from eventmart.llm.page_language import page_languages
 from eventmart.llm.secret_scan import find_secrets
 from eventmart.llm.substrings import remove_repeats
-from eventmart.llm.tokens import decode_tokens, encode_texts, read_ranks
+from eventmart.llm.tokens import encode_and_decode, read_ranks
 from eventmart.llm.vector_codes import encode_vectors, train_codebooks
 from eventmart.llm.vectors import near_vectors
 from eventmart.operators.joins import broadcast_if_small
@@ -72,9 +72,7 @@ def vocabulary(folder: str | None = None) -> dict[bytes, int]:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the bytes they decode to."""
-    ranks = vocabulary()
-    encoded = encode_texts(_table(spark, folder, "documents"), ranks, SPLIT_PATTERN)
-    return decode_tokens(encoded, ranks).select(
+    return encode_and_decode(_table(spark, folder, "documents"), vocabulary(), SPLIT_PATTERN).select(
         F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -243,4 +243,17 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.mapInArrow(_decode(ranks), ", ".join([*kept, "decoded binary"]))
 
 
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``decode_tokens`` of ``encode_texts``: one row (id, tokens, decoded) per input row.
+
+    Both run in the same Python worker. Two workers for each task would take turns at
+    encoding, and each would keep a cache of pieces.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    encode, decode = _encode(pattern, ranks), _decode(ranks)
+    return texts.mapInArrow(lambda batches: decode(encode(batches)), f"id {kind}, tokens array<int>, decoded binary")
+
+
 ship_by_value(__name__)

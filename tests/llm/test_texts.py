@@ -13,7 +13,7 @@ from eventmart.llm.language import identify, train
 from eventmart.llm.licenses import find_licenses, known_licenses
 from eventmart.llm.lines import drop_template_lines
 from eventmart.llm.substrings import remove_repeats
-from eventmart.llm.tokens import Encoder, decode_tokens, encode_texts, merge_piece
+from eventmart.llm.tokens import Encoder, decode_tokens, encode_and_decode, encode_texts, merge_piece
 
 DOCS = "doc_id long, text string, tokens string, id string"
 
@@ -210,3 +210,11 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     texts = ["".join(rng.choice(parts) for _ in range(n)) for n in (0, 1, 30, 400, 2000)]
     found = Encoder(SPLIT_PATTERN, ranks).encode(texts)
     assert [np.frombuffer(x, np.int32).tolist() for x in found] == [usual.encode_ordinary(x) for x in texts]
+
+
+def test_encoding_and_decoding_share_a_worker(spark):
+    docs = spark.createDataFrame([(1, "low lower"), (2, None), (2, "")], "doc_id long, text string")
+    ranks = {bytes([i]): i for i in range(256)} | {b"lo": 256, b"low": 257}
+    both = encode_and_decode(docs, ranks, r"\S+|\s+")
+    assert sorted(both.collect()) == sorted(decode_tokens(encode_texts(docs, ranks, r"\S+|\s+"), ranks).collect())
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
