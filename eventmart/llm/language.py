@@ -122,11 +122,18 @@ def host_of(address: Column) -> Column:
     return F.lower(F.regexp_replace(address, r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?|[:/?#].*$", ""))
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` needs it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+
 def _posterior(evidence: Column) -> Column:
-    top = F.array_max(evidence)
-    parts = F.transform(evidence, lambda x: F.exp(x - top))
-    total = F.aggregate(parts, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(parts, lambda x: x / total)
+    parts = _let(evidence, lambda e: _let(F.array_max(e), lambda top: F.transform(e, lambda x: F.exp(x - top))))
+    return _let(parts, lambda p: _let(_sum(p), lambda total: F.transform(p, lambda x: x / total)))
 
 
 def identify(docs: DataFrame, model: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text",
@@ -160,8 +167,7 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray], id_col: str = "doc_i
     flat = F.array(*[F.lit(1.0 / size)] * size)
 
     def narrower(prior: Column, counts: Column) -> Column:
-        total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
-        return F.zip_with(prior, counts, lambda p, n: (n + HOST_WEIGHT * p) / (total + HOST_WEIGHT))
+        return _let(_sum(counts), lambda total: F.zip_with(prior, counts, lambda p, n: (n + HOST_WEIGHT * p) / (total + HOST_WEIGHT)))
 
     steps = (hosts.select("host", F.posexplode(F.array_distinct(levels)).alias("depth", "level")).join(level_sums, "level")
              .groupBy("host").agg(F.array_sort(F.collect_list(F.struct((-F.col("depth")).alias("depth"), "counts"))).alias("steps")))

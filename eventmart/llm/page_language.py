@@ -7,7 +7,10 @@ and where its address lies as further evidence.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -59,15 +62,37 @@ def declared_code(html: Column) -> Column:
     return F.coalesce(_looked_up(SAME_CODE, code), code)
 
 
-def language_by_words(text: Column) -> Column:
-    """The language whose function words a text uses most; null below ``LEAST_WORDS`` of them or for a tie."""
-    counts = []
-    for language, words in FUNCTION_WORDS.items():
-        pattern = "|".join(words.split())
-        pattern = pattern if language in UNSPACED else rf"(?<!\p{{L}})(?:{pattern})(?!\p{{L}})"
-        counts.append(F.struct(F.regexp_count(F.lower(text), F.lit(pattern)).alias("n"), F.lit(language).alias("language")))
-    ranked = F.sort_array(F.array(*counts), asc=False)
-    return F.when((ranked[0]["n"] >= LEAST_WORDS) & (ranked[0]["n"] > ranked[1]["n"]), ranked[0]["language"])
+_LETTERS = regex.compile(r"\p{L}+")
+_LANGUAGES_OF = {}  # function word -> its languages
+for _language, _words in FUNCTION_WORDS.items():
+    for _word in _words.split() if _language not in UNSPACED else ():
+        _LANGUAGES_OF.setdefault(_word, []).append(_language)
+# Words that are no plain run of letters, and words of languages that put no spaces between them.
+_BROKEN = {w: regex.compile(rf"(?<!\p{{L}}){regex.escape(w)}(?!\p{{L}})") for w in _LANGUAGES_OF if not _LETTERS.fullmatch(w)}
+_WITHIN = {x: regex.compile("|".join(FUNCTION_WORDS[x].split())) for x in UNSPACED}
+_UNSPACED_SIGN = regex.compile(f"[{''.join(sorted(set(''.join(FUNCTION_WORDS[x] for x in UNSPACED)) - {' '}))}]")
+
+
+def most_used_language(text: str | None) -> str | None:
+    """The language whose function words a lower-case text uses most; None below ``LEAST_WORDS`` of them or for a tie."""
+    text, used = text or "", Counter()
+    for word, n in Counter(_LETTERS.findall(text)).items():
+        for language in _LANGUAGES_OF.get(word, ()):
+            used[language] += n
+    for word, pattern in _BROKEN.items():
+        if word in text:
+            for language in _LANGUAGES_OF[word]:
+                used[language] += len(pattern.findall(text))
+    if _UNSPACED_SIGN.search(text):
+        for language, pattern in _WITHIN.items():
+            used[language] += len(pattern.findall(text))
+    (language, most), (_, second) = [*used.most_common(2), (None, 0), (None, 0)][:2]
+    return language if most >= LEAST_WORDS and most > second else None
+
+
+@F.pandas_udf(StringType())
+def language_by_words(texts: pd.Series) -> pd.Series:
+    return texts.map(most_used_language).astype(object)
 
 
 @F.pandas_udf(StringType())
@@ -85,8 +110,8 @@ def page_languages(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     country = _looked_up(COUNTRIES, F.regexp_extract(host_of(url), r"\.([a-z]+)$", 1))
     rows = pages.select(F.struct(F.col(id_col).alias("id"), declared_code(html).alias("declared"), country.alias("country")).alias("page"),
                         url.alias("url"), F.lower(_article(html)).alias("text"))
-    rows = materialize(rows, "page-texts").withColumn("declared", F.col("page.declared"))
-    model = train(rows.withColumn("by_words", language_by_words(F.col("text"))), "page", "text", "by_words")
+    rows = materialize(rows.withColumn("by_words", language_by_words("text")), "page-texts").withColumn("declared", F.col("page.declared"))
+    model = train(rows, "page", "text", "by_words")
     found = identify(rows, model, "page", declared=F.col("declared"), address=F.col("url"))
     return found.select("id.id", F.coalesce("language", "id.declared", "id.country").alias("language"))
 

@@ -1,6 +1,6 @@
 """Languages of made-up pages, of which none but the text itself tells the truth."""
 
-from eventmart.llm.page_language import page_languages
+from eventmart.llm.page_language import most_used_language, page_languages
 
 TEXTS = {
     "en": "The old bridge is closed because of the rain, and the children walk to school with friends from the village.",
@@ -31,3 +31,12 @@ def test_text_decides_then_declaration_then_address(spark):
 
 def test_no_pages(spark):
     assert page_languages(spark.createDataFrame([], "page_id long, url string, html string, id long, text string")).count() == 0
+
+
+def test_function_words_are_counted_whole():
+    assert most_used_language("the cat is on the mat") == "en"
+    assert most_used_language("theory island onto") is None
+    assert most_used_language("n'était n'était n'était") == "fr"
+    assert most_used_language("今日は天気がいいです。") == "ja"
+    assert most_used_language("de de de") is None  # as frequent in several languages
+    assert most_used_language(None) is None
