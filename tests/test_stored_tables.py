@@ -151,3 +151,18 @@ def test_sales_take_the_names_of_the_moment(spark, tmp_path):
         jobs.run_province_sales(spark.readStream.schema(TOPIC_SCHEMA).parquet(source), named, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     found = spark.read.parquet(str(tmp_path / "out")).orderBy("stt").collect()
     assert [(r["province_name"], r["order_count"]) for r in found] == [("old", 1), ("new", 1), ("new", 1)]
+
+
+@pytest.mark.parametrize("job, name", [(tables.RoutedFacts, "db_changes"), (tables.NamedComments, "dim_changes"), (tables.RoutedDims, "dim_changes")])
+def test_a_batch_is_read_once(spark, tmp_path, job, name):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    values = [change("base_dic", "insert", {"dic_code": str(i), "dic_name": "x"}, 10) for i in range(20)]
+    records = with_topic(topic(spark, values), name).withColumn("value", counted.asNondeterministic()("value"))
+    job(spark, str(tmp_path / "t")).apply(records, 0)
+    assert read.value == 20
